@@ -100,6 +100,7 @@ def load_master(raw: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) ->
     statistics are remembered per unchanged local input file, so products
     built in one session share a single inference pass."""
     df = trim_headers(raw)
+    allow_wide_codegen(df.sparkSession, len(df.columns))
     if any(not isinstance(f.dataType, T.StringType) for f in df.schema.fields):
         df = as_text(df)
     key = _cache_key(raw)
@@ -116,6 +117,17 @@ def load_master(raw: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) ->
     return Master(typed, kept)
 
 
+def allow_wide_codegen(spark, width: int) -> None:
+    """Whole-stage code generation and vectorized Parquet reads switch off
+    for rows wider than ``spark.sql.codegen.maxFields``; a master with a
+    column per month easily passes the default of 100, so raise it to cover
+    the master's width."""
+    current = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
+    needed = width + 16
+    if current < needed:
+        spark.conf.set("spark.sql.codegen.maxFields", str(needed))
+
+
 def clean_master(master: Master) -> Master:
     """Trim spaces around and upper-case ``hq_city`` and ``hq_state``."""
     return master.with_df(master.df.withColumns(
