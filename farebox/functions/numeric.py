@@ -34,19 +34,18 @@ def _fail(message: Column | str) -> Column:
     return F.raise_error(message if isinstance(message, Column) else F.lit(message))
 
 
-def strict_cast(text: Column, target: T.DataType, pattern: str, what: str,
+def strict_cast(text: Column, target: T.DataType, pattern: str | None, what: str,
                 on_error: str = "fail") -> Column:
     """Cast cleaned text to ``target``; null text stays null. Text that does not
-    match ``pattern`` or does not fit the type fails the job
+    match ``pattern`` (when given) or does not fit the type fails the job
     (``on_error="fail"``) or becomes null (``on_error="null"``)."""
-    cast = F.when(text.rlike(pattern), text.try_cast(target))
+    cast = text.try_cast(target) if pattern is None else F.when(text.rlike(pattern), text.try_cast(target))
     if on_error == "null":
         return cast
     if on_error != "fail":
         raise ValueError(f"on_error must be 'fail' or 'null', not {on_error!r}")
     message = F.concat(F.lit(f"cannot cast {what} value to {target.simpleString()}: '"), text, F.lit("'"))
-    return F.when(text.isNull(), F.lit(None).cast(target)).when(cast.isNotNull(), cast).otherwise(
-        _fail(message).cast(target))
+    return F.coalesce(cast, F.when(text.isNotNull(), _fail(message).cast(target)))
 
 
 def stripped_decimal_text(text: Column) -> Column:
@@ -69,8 +68,9 @@ def clean_integer(text: Column, allow_plus: bool = True, what: str = "count",
                   on_error: str = "fail") -> Column:
     """Counts: keep digits and signs (``+`` only when ``allow_plus``), so a
     decimal point is deleted; empty -> null; strict bigint cast."""
-    return strict_cast(stripped_integer_text(text, allow_plus), T.LongType(),
-                       INTEGER_TEXT if allow_plus else r"^-?[0-9]+$", what, on_error)
+    # once only digits and signs remain, the integer cast itself rejects
+    # malformed text ('-', '1-2', '1+2') and overflow, so no pattern is needed
+    return strict_cast(stripped_integer_text(text, allow_plus), T.LongType(), None, what, on_error)
 
 
 def clean_decimal_guarded(text: Column) -> Column:

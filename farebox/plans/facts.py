@@ -58,7 +58,7 @@ def ridership_long(staging: Master, extra: Sequence[tuple[str, Column]] = (),
     """One row per master row and month column: ``agency_id, month, year``,
     the rider value (or the raw ``rider_text`` when ``parse`` is false) and
     any ``extra`` per-row columns. Nothing is filtered or summed. Plans as
-    one ``Expand`` over the month columns, with no shuffle."""
+    one ``stack`` generator over the month columns, with no shuffle."""
     months = staging.month_columns
     carried = [("agency_id", F.col("agency_id")), *extra]
     keep = staging.df.select(*[c.alias(n) for n, c in carried], *[q(m) for m in months])
@@ -67,14 +67,14 @@ def ridership_long(staging: Master, extra: Sequence[tuple[str, Column]] = (),
         base = keep.selectExpr(*[sql_name(n) for n in names], "CAST(NULL AS INT) AS month",
                                "CAST(NULL AS INT) AS year", "CAST(NULL AS STRING) AS rider_text").limit(0)
     else:
-        values = []
+        # one stack() row per month column: a Generate that streams the
+        # month cells of each row without building per-column structs
+        args = []
         for name in months:
             year, month = _MONTH_NAME.fullmatch(name).groups()
-            values.append(f"named_struct('month', {int(month)}, 'year', {int(year)}, 'rider_text', "
-                          f"{staging.text_sql(name)}) AS {sql_name(name)}")
-        wide = keep.selectExpr(*[sql_name(n) for n in names], *values)
-        base = (wide.unpivot(names, months, "_column", "_cell")
-                .selectExpr(*[sql_name(n) for n in names], "_cell.month", "_cell.year", "_cell.rider_text"))
+            args.append(f"{int(month)}, {int(year)}, {staging.text_sql(name)}")
+        base = keep.selectExpr(*[sql_name(n) for n in names],
+                               f"stack({len(months)}, {', '.join(args)}) AS (month, year, rider_text)")
     if not parse:
         return base
     return base.withColumn("rider", rider_value(F.col("rider_text"), on_error)).drop("rider_text")
