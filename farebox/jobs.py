@@ -537,3 +537,51 @@ def stream_revision_alerts(spark: SparkSession, root: str) -> DataFrame:
     from farebox.streaming import feed as streaming
 
     return _stream_job(spark, root, "revision_alerts", streaming.start_revision_alerts, streaming.read_revision_alerts)
+
+
+# --- models ------------------------------------------------------------------------
+
+def ridership_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve-month boardings forecast per agency with 95% intervals."""
+    from farebox.plans.models import ridership_forecast as forecast
+
+    return forecast(_Model(spark, root).monthly)
+
+
+def org_type_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted organization type per agency from size, mix and costs."""
+    from farebox.plans import models
+
+    m = _Model(spark, root)
+    feats = models.agency_features(m.annual, m.costs_with_mode, m.long)
+    return models.org_type_classifier(feats, m.agencies, m.org_types)
+
+
+def ridership_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal anomaly probability per agency, mode group and month."""
+    from farebox.plans.models import ridership_anomaly_scores
+
+    return ridership_anomaly_scores(_Model(spark, root).long)
+
+
+def agency_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of agencies by seasonal profile and recovery."""
+    from farebox.plans.models import agency_profile_clusters as clusters
+
+    return clusters(_Model(spark, root).monthly)
+
+
+def stream_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Completed raw snapshots recorded once each by a streaming query over
+    the snapshot folder listing."""
+    from farebox.session import fresh_dir
+    from farebox.sources.tables import table_path
+    from farebox.streaming.snapshots import start_listing_ingest
+
+    source = table_path(root, "snapshot_files")
+    schema = spark.read.parquet(source).schema
+    folder = fresh_dir(spark, "streams", "snapshot_ingest")
+    query = start_listing_ingest(spark, source[:-1] + "[" + source[-1] + "]", schema, f"{folder}/table",
+                                 f"{folder}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{folder}/table/ingested").drop("batch")
