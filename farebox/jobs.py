@@ -389,7 +389,14 @@ def feed_late_records(spark: SparkSession, root: str) -> DataFrame:
 def feed_master_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Feed's current boardings against the master's month columns."""
     latest = feed.feed_latest_values(_feed_reports(spark, root))
-    return feed.feed_master_reconcile(latest, _Model(spark, root).long)
+    m = _Model(spark, root)
+    # only master rows of series the feed reports can match: filter them
+    # before the month columns are unpivoted
+    keys = latest.select(F.col("ntd_id").try_cast("int").alias("agency_id"), "mode", "tos").distinct()
+    staged = m.staging.df.join(keys, ["agency_id", MODE, TOS], "left_semi")
+    narrowed = m.staging.with_df(staged)
+    long = facts.ridership_long(narrowed, extra=[("mode", narrowed.text(MODE)), ("tos", narrowed.text(TOS))])
+    return feed.feed_master_reconcile(latest, long)
 
 
 def approx_distinct_series_per_month(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL for the label dimensions, in a plain dialect (run by DuckDB
+"""The label dimensions restated as plain SQL (run by DuckDB
 in the tests) over the stored ``transit_master`` table. The statements
 restate each product's definition independently of the DataFrame code."""
 

@@ -10,7 +10,7 @@ def plan(df):
 def test_unpivot_has_no_shuffle(spark, data_dir):
     df = jobs.ridership_unpivoted(spark, os.path.join(data_dir, "sf0.001"))
     text = plan(df)
-    assert "Exchange" not in text and "Expand" in text
+    assert "Exchange" not in text and "Generate" in text
 
 
 def test_products_use_no_python_udf(spark, data_dir):
