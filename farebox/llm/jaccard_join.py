@@ -6,10 +6,10 @@ zero and count once.
 
 **Cells.** Unrelated texts are all at distance one from each other, so cells around
 pivot texts can only tell related texts apart. A first pass finds which texts can be
-related at all. Every set is put in the same random order. Two sets within the radius
-must share a known number of shingles in the first part of both, and still share one
-after each drops its most widespread shingles, one fewer than that number. Each
-remaining shared shingle makes a cell of the texts that hold it.
+related at all: with every set in the same random order, two sets within the radius
+share a known number of shingles in the first part of both. Texts that share fewer with
+all others together are alone. For the rest, each of the rarest shingles of a text that
+another text has as well makes a cell of the texts that hold it.
 
 **Pivots.** The smallest text of a cell is its pivot. A text belongs to the pivot with
 which it shares most cells (its Voronoi region), and its exact distance to that pivot
@@ -40,8 +40,8 @@ from farebox.operators.graph import components
 #: Words of a shingle, and the least similarity of linked texts.
 SHINGLE, SIMILARITY = 5, Fraction(4, 5)
 
-#: Share of a set by which its first part is longer than needed; that many widespread shingles are dropped.
-_SPARE = Fraction(1, 20)
+#: Share of a set by which its first part is longer than one common shingle needs.
+_SPARE = Fraction(1, 10)
 
 #: Candidate classes up to which their keys are sent to all executors instead of shuffling texts.
 _BROADCAST_KEYS = 1_000_000
@@ -64,10 +64,9 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE) -> list[np.ndarray]:
     return sets
 
 
-def _needed(size: int, similarity: Fraction) -> tuple[int, int]:
-    """Length of the first part of a set, and how many shingles a partner shares in it."""
-    spare = int(size * _SPARE)
-    return min(size, size - -(-size * similarity.numerator // similarity.denominator) + 1 + spare), spare + 1
+def _part(size: int, similarity: Fraction) -> int:
+    """Length of the first part of a set, of which a partner shares more than the spare share."""
+    return min(size, size - -(-size * similarity.numerator // similarity.denominator) + 1 + int(size * _SPARE))
 
 
 def _node(shingles: np.ndarray) -> int | None:
@@ -84,7 +83,7 @@ def _classes(docs: DataFrame, key: str, text: str, similarity: Fraction) -> Data
     def find(batches):
         for batch in batches:
             sets = shingle_sets(batch.column(1))
-            parts = [s[: _needed(len(s), similarity)[0]] for s in sets]
+            parts = [s[: _part(len(s), similarity)] for s in sets]
             nodes = [_node(s) if k.is_valid else None for k, s in zip(batch.column(0), sets)]
             offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
             flat = np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64)
@@ -96,32 +95,47 @@ def _classes(docs: DataFrame, key: str, text: str, similarity: Fraction) -> Data
         find, f"key {kind}, size long, node long, part array<long>")
 
 
-def _cells(classes: DataFrame, similarity: Fraction) -> DataFrame:
-    """``(node, size, shingle)``: the shared shingles of every class that can tie it to another."""
+def _scaled(share: Fraction) -> Column:
+    return F.floor(F.col("size") * share.numerator / share.denominator).cast("int")
+
+
+def _shared(held: DataFrame) -> DataFrame:
+    """Adds to ``(node, size, shingle)`` in how many classes a shingle is; those of one class go."""
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("lo"), F.max("node").alias("hi"))
+    return held.join(counts.filter("lo <> hi").select("shingle", "n"), "shingle")
+
+
+def _related(classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """``(node, size)`` of the classes that share enough with others to have a partner.
+
+    Two partners share more than the spare part of the smaller set; the smallest possible
+    partner sets the bound."""
+    least = _scaled(_SPARE * similarity) + 1
     held = classes.select("node", "size", F.explode("part").alias("shingle"))
-    shared = (held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("lo"), F.max("node").alias("hi"))
-              .filter("lo <> hi").select("shingle", "n"))
-    # A partner may be smaller and have fewer to spare, so only what both have is dropped.
-    both = _SPARE * similarity
-    spare = F.floor(F.col("size") * both.numerator / both.denominator).cast("int")
-    ranked = (held.join(shared, "shingle").groupBy("node", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle")), asc=False).alias("by_spread"))
-              .filter(F.size("by_spread") > spare))
-    kept = ranked.select("node", "size", F.explode(F.slice("by_spread", spare + 1, F.size("by_spread"))).alias("s"))
-    return kept.select("node", "size", F.col("s.shingle").alias("shingle"))
+    return _shared(held).groupBy("node", "size").agg(F.count("*").alias("n")).filter(F.col("n") >= least).select("node", "size")
+
+
+def _cells(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """``(node, size, shingle)``: the cells of every class, one for each shared shingle
+    among its rarest, of which partners have at least one in common."""
+    shared = _shared(sets.select("node", "size", F.explode("members").alias("shingle"))).groupBy("node", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("s"))
+    rarest = F.col("size") - F.ceil(F.col("size") * similarity.numerator / similarity.denominator).cast("int") + 1
+    room = (rarest - (F.col("size") - F.size("s"))).cast("int")
+    return shared.filter(room > 0).select("node", "size", F.explode(F.slice("s", 1, room)).alias("s")).select("node", "size", "s.shingle")
 
 
 def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     """How many shingles two sorted sets have in common."""
-    def common(a: bytes, b: bytes) -> int:
-        both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
+    def common(a: pa.ListScalar, b: pa.ListScalar) -> int:
+        both = np.sort(np.concatenate([a.values.to_numpy(), b.values.to_numpy()]))
         return int((both[1:] == both[:-1]).sum())
 
-    return pa.array([common(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.int64())
+    return pa.array([common(a, b) for a, b in zip(left, right)], pa.int64())
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """``(node, members)``: the whole sets of the classes in ``wanted (key, node)``."""
+    """``(node, size, members)``: the whole sets of the classes in ``wanted (key, node)``."""
     few = wanted.count() <= _BROADCAST_KEYS
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     chosen = rows.join(F.broadcast(wanted) if few else wanted, "key").select("node", "text")
@@ -130,9 +144,10 @@ def _sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             sets = [(k, s) for k, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))) if _node(s) == k]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in sets], pa.int64()), pa.array([s.tobytes() for _, s in sets], pa.binary())], ["node", "members"])
+                [pa.array([k for k, _ in sets], pa.int64()), pa.array([len(s) for _, s in sets], pa.int64()),
+                 pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))], ["node", "size", "members"])
 
-    return chosen.mapInArrow(packed, "node long, members binary").dropDuplicates(["node"])
+    return chosen.mapInArrow(packed, "node long, size long, members array<long>").dropDuplicates(["node"])
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -171,9 +186,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     one_each = (rows.filter("node is not null").groupBy("node")
                 .agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("part").alias("part")))
     classes = stage(one_each, "classes")
-    cells = stage(_cells(classes, similarity), "cells")
-    nodes = stage(cells.select("node", "size").distinct().join(classes.select("node", "key"), "node"), "candidates")
-    sets = stage(_sets(docs, nodes.select("key", "node"), key, text), "sets")
+    related = stage(_related(classes, similarity).join(classes.select("node", "key"), "node"), "related")
+    sets = stage(_sets(docs, related.select("key", "node"), key, text), "sets")
+    cells = stage(_cells(sets, similarity), "cells")
+    nodes = stage(cells.select("node").distinct(), "candidates")
 
     pivots = cells.groupBy("shingle").agg(F.min(F.struct("node", "size")).alias("pivot"))
     shared = (cells.join(pivots, "shingle").filter("node <> pivot.node")
