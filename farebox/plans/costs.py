@@ -96,7 +96,7 @@ def cost_per_trip_rank_in_state(costs: DataFrame, agencies: DataFrame) -> DataFr
     """Agencies ranked within their state by mean cost per trip, cheapest
     first; equal means share a rank."""
     means = (costs.filter(F.col("avg_cost_per_trip_fy").isNotNull()).groupBy("agency_id")
-             .agg(F.avg("avg_cost_per_trip_fy").cast("double").alias("avg_cost")))
+             .agg((F.sum("avg_cost_per_trip_fy").cast("double") / F.count("avg_cost_per_trip_fy")).alias("avg_cost")))
     rows = means.join(agency_states(agencies), "agency_id")
     w = Window.partitionBy("state").orderBy("avg_cost")
     return rows.select(

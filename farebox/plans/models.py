@@ -131,25 +131,27 @@ def ridership_anomaly_scores(long: DataFrame) -> DataFrame:
 
 def agency_profile_clusters(monthly: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of agencies by their seasonal profile (each calendar
-    month's share of the agency's average month, 2014-2019) and pandemic
-    recovery (2023-2025 boardings over 2017-2019)."""
+    month's share of the agency's average month, from 2014-2019 where it reported
+    then) and pandemic recovery (2023-2025 boardings over 2017-2019, zero if it had
+    none before). Features are scaled, so no single one decides the clusters."""
     rows = monthly.filter(F.col("riders").isNotNull() & F.col("month").between(1, 12))
-    base = rows.filter(F.col("year").between(2014, 2019))
-    prof = (base.groupBy("agency_id").pivot("month", list(range(1, 13)))
-            .agg(F.avg(F.col("riders").cast("double"))))
+    riders = F.col("riders").cast("double")
+    usual = F.avg(F.when(F.col("year").between(2014, 2019), riders))
+    prof = rows.groupBy("agency_id").pivot("month", list(range(1, 13))).agg(F.coalesce(usual, F.avg(riders)))
     month_cols = [str(m) for m in range(1, 13)]
     mean = sum(F.coalesce(F.col(c), F.lit(0.0)) for c in month_cols) / 12.0
     prof = prof.select("agency_id", *[F.when(mean > 0, F.coalesce(F.col(c), F.lit(0.0)) / mean)
                                       .otherwise(0.0).alias(f"m{c}") for c in month_cols])
     rec = rows.groupBy("agency_id").agg(
-        (F.sum(F.when(F.col("year").between(2023, 2025), F.col("riders"))) /
-         F.sum(F.when(F.col("year").between(2017, 2019), F.col("riders")))).alias("recovery"))
+        F.try_divide(F.sum(F.when(F.col("year").between(2023, 2025), riders)),
+                     F.sum(F.when(F.col("year").between(2017, 2019), riders))).alias("recovery"))
     feats = prof.join(rec, "agency_id", "left").fillna(0.0, ["recovery"])
     cols = [f"m{c}" for c in month_cols] + ["recovery"]
     n = feats.count()
     if n == 0:
         return feats.select("agency_id", F.lit(None).cast("int").alias("cluster"), *cols)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw"),
+                            StandardScaler(inputCol="raw", outputCol="features"),
                             KMeans(k=min(k, n), seed=seed, predictionCol="cluster")])
     model = pipe.fit(feats)
     return model.transform(feats).select("agency_id", F.col("cluster").cast("int"), *cols)

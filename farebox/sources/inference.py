@@ -100,9 +100,10 @@ def column_stats(df: DataFrame) -> list[ColumnStats]:
 
 
 def typed_sql(name: str, inferred: str) -> str:
+    """The typed column. An integer beyond bigint fails the job instead of becoming null."""
     v = value_sql(sql_name(name))
     if inferred == "bigint":
-        return f"try_cast(trim({v}) AS BIGINT) AS {sql_name(name)}"
+        return f"cast(trim({v}) AS BIGINT) AS {sql_name(name)}"
     if inferred == "double":
         return f"try_cast(trim({v}) AS DOUBLE) AS {sql_name(name)}"
     return f"{v} AS {sql_name(name)}"

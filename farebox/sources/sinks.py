@@ -20,15 +20,16 @@ CURRENT_POINTER = "_CURRENT"
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``keys``, so each file
     covers a narrow key range and Parquet min/max statistics let lookups by
-    those keys skip most files."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    those keys skip most files. Without a number of partitions, adaptive
+    execution sizes the files by their data."""
+    ranges = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    (ranges.sortWithinPartitions(*keys)
      .write.mode("overwrite").parquet(path))
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (atomic rename
-    from a temporary name), so the pointer works on any shared store."""
+    """Write a small text file through the Hadoop file system. One rename puts it
+    in place of the old file, so a reader finds either the old text or the new."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -37,9 +38,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    options = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(tmp), fs.makeQualified(target), overwrite)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:

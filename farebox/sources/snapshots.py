@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "monthly_ridership_"
@@ -25,13 +25,14 @@ def snapshot_name(now: dt.datetime | None = None) -> str:
 def write_csv_snapshot(records: DataFrame, folder: str, now: dt.datetime | None = None) -> tuple[str | None, int]:
     """Write ``records`` as a headed CSV snapshot directory named by the
     writing time; nothing is written for zero rows. Returns the path (or
-    None) and the row count, counted from the written snapshot."""
+    None) and the number of rows, observed while they were written."""
     if records.isEmpty():
         return None, 0
     path = f"{folder.rstrip('/')}/{snapshot_name(now)}"
-    records.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
-    n = records.sparkSession.read.option("header", True).option("escape", '"').csv(path).count()
-    return path, n
+    written = Observation()
+    (records.observe(written, F.count(F.lit(1)).alias("n"))
+     .write.mode("errorifexists").option("header", True).option("escape", '"').csv(path))
+    return path, written.get["n"]
 
 
 def reusable_snapshot(listing: DataFrame, now: dt.datetime, days: int = REUSE_DAYS,
@@ -58,8 +59,8 @@ def list_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV snapshot as text columns, with or without a byte
-    order mark."""
+    order mark. Cells may hold line breaks, commas and quotes."""
     from farebox.operators.schema import trim_headers
 
     return trim_headers(spark.read.option("header", True).option("escape", '"')
-                        .option("inferSchema", False).csv(path))
+                        .option("multiLine", True).csv(path))
