@@ -43,7 +43,7 @@ SHINGLE, SIMILARITY = 5, Fraction(4, 5)
 #: Share of a set by which its first part is longer than one common shingle needs.
 _SPARE = Fraction(1, 10)
 
-#: Candidate classes up to which their keys are sent to all executors instead of shuffling texts.
+#: Candidate classes or pairs up to which they are sent to all executors instead of shuffling texts or sets.
 _BROADCAST_KEYS = 1_000_000
 
 
@@ -100,26 +100,31 @@ def _scaled(share: Fraction) -> Column:
 
 
 def _shared(held: DataFrame) -> DataFrame:
-    """Adds to ``(node, size, shingle)`` in how many classes a shingle is; those of one class go."""
-    counts = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("lo"), F.max("node").alias("hi"))
-    return held.join(counts.filter("lo <> hi").select("shingle", "n"), "shingle")
+    """Adds to ``(node, shingle)`` in how many classes a shingle is; those of one class go.
 
+    The count and the join read the same exchange, which needs the same filter on both sides.
+    A text holds a shingle once, so even a shingle of all texts is a small part of the rows."""
+    dealt = held.filter("node is not null and shingle is not null").repartition("shingle")
+    counts = dealt.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("lo"), F.max("node").alias("hi"))
+    return dealt.join(counts.filter("lo <> hi").select("shingle", "n"), "shingle")
 
-def _related(classes: DataFrame, similarity: Fraction) -> DataFrame:
-    """``(node, size)`` of the classes that share enough with others to have a partner.
+
+def _related(rows: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """``(node, size, key)`` of the classes that share enough with others to have a partner.
 
     Two partners share more than the spare part of the smaller set; the smallest possible
-    partner sets the bound."""
+    partner sets the bound. Every copy of a text brings the same shingles, so the number of
+    copies divides out and the sets need no shuffle to take one of each."""
     least = _scaled(_SPARE * similarity) + 1
-    held = classes.select("node", "size", F.explode("part").alias("shingle"))
-    return _shared(held).groupBy("node", "size").agg(F.count("*").alias("n")).filter(F.col("n") >= least).select("node", "size")
+    held = _shared(rows.select("node", F.explode("part").alias("shingle"))).groupBy("node").agg(F.count("*").alias("n"))
+    return held.join(classes, "node").filter(F.col("n") >= least * F.col("copies")).select("node", "size", "key")
 
 
 def _cells(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """``(node, size, shingle)``: the cells of every class, one for each shared shingle
     among its rarest, of which partners have at least one in common."""
-    shared = _shared(sets.select("node", "size", F.explode("members").alias("shingle"))).groupBy("node", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("s"))
+    shared = _shared(sets.select("node", F.explode("members").alias("shingle"))).groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("s")).join(sets.select("node", "size"), "node")
     rarest = F.col("size") - F.ceil(F.col("size") * similarity.numerator / similarity.denominator).cast("int") + 1
     room = (rarest - (F.col("size") - F.size("s"))).cast("int")
     return shared.filter(room > 0).select("node", "size", F.explode(F.slice("s", 1, room)).alias("s")).select("node", "size", "s.shingle")
@@ -135,7 +140,8 @@ def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """``(node, size, members)``: the whole sets of the classes in ``wanted (key, node)``."""
+    """``(node, size, members)``: the whole sets of the classes in ``wanted (key, node)``, once
+    for each row with that key and set."""
     few = wanted.count() <= _BROADCAST_KEYS
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     chosen = rows.join(F.broadcast(wanted) if few else wanted, "key").select("node", "text")
@@ -147,14 +153,18 @@ def _sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
                 [pa.array([k for k, _ in sets], pa.int64()), pa.array([len(s) for _, s in sets], pa.int64()),
                  pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))], ["node", "size", "members"])
 
-    return chosen.mapInArrow(packed, "node long, size long, members array<long>").dropDuplicates(["node"])
+    return chosen.mapInArrow(packed, "node long, size long, members array<long>")
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds ``common``, the size of the intersection, to pairs ``(a, b, size_a, size_b)``."""
-    left = sets.select(F.col("node").alias("a"), F.col("members").alias("_left"))
-    right = sets.select(F.col("node").alias("b"), F.col("members").alias("_right"))
-    return pairs.join(left, "a").join(right, "b").select(
+    pairs = stage(pairs, "pairs")
+    few = pairs.count() <= _BROADCAST_KEYS
+    partners = pairs.select("b").distinct()
+    left = sets.select(F.col("node").alias("a"), F.col("members").alias("_left")).join(F.broadcast(pairs) if few else pairs, "a")
+    right = sets.select(F.col("node").alias("b"), F.col("members").alias("_right")).join(
+        F.broadcast(partners) if few else partners, "b", "left_semi")
+    return left.join(right, "b").select(
         *pairs.columns, arrow_udf(_overlap, "long").asNondeterministic()("_left", "_right").alias("common"))
 
 
@@ -184,10 +194,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     neither is a row with a null key. Equal and repeated rows share a component. Columns other than the key are left out."""
     rows = stage(_classes(docs, key, text, similarity), "shingles")
     one_each = (rows.filter("node is not null").groupBy("node")
-                .agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("part").alias("part")))
-    classes = stage(one_each, "classes")
-    related = stage(_related(classes, similarity).join(classes.select("node", "key"), "node"), "related")
+                .agg(F.min("key").alias("key"), F.first("size").alias("size"), F.count("*").alias("copies")))
+    related = stage(_related(rows, one_each, similarity), "related")
     sets = stage(_sets(docs, related.select("key", "node"), key, text), "sets")
+    if not sets.groupBy("node").count().filter("count > 1").isEmpty():
+        sets = stage(sets.dropDuplicates(["node"]), "sets")
     cells = stage(_cells(sets, similarity), "cells")
     nodes = stage(cells.select("node").distinct(), "candidates")
 
