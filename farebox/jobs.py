@@ -31,13 +31,13 @@ def _now() -> dt.datetime:
 
 # --- inputs ------------------------------------------------------------------
 
-def raw_master(spark: SparkSession, root: str) -> Master:
-    """The curated load of ``transit_master``."""
-    return load_master(read_table(spark, root, "transit_master"))
+def raw_master(spark: SparkSession, root: str, months: bool = True) -> Master:
+    """The curated load of ``transit_master``, with or without its month columns."""
+    return load_master(read_table(spark, root, "transit_master"), months=months)
 
 
-def cleaned_master(spark: SparkSession, root: str) -> Master:
-    return clean_master(raw_master(spark, root))
+def cleaned_master(spark: SparkSession, root: str, months: bool = True) -> Master:
+    return clean_master(raw_master(spark, root, months))
 
 
 class _Model:
@@ -46,8 +46,6 @@ class _Model:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.raw = raw_master(spark, root)
-        self.clean = clean_master(self.raw)
         self._cache = {}
 
     def _get(self, name, build):
@@ -55,6 +53,15 @@ class _Model:
             self._cache[name] = build()
         return self._cache[name]
 
+    @property
+    def raw(self):
+        """The master without month columns."""
+        return self._get("raw", lambda: raw_master(self.spark, self.root, months=False))
+
+    @property
+    def clean(self):
+        return self._get("clean", lambda: clean_master(self.raw))
+
     @property
     def org_types(self):
         return self._get("org_types", lambda: dims.org_types(self.clean))
@@ -65,7 +72,7 @@ class _Model:
 
     @property
     def staging(self):
-        return self._get("staging", lambda: facts.ridership_staging(self.clean))
+        return self._get("staging", lambda: facts.ridership_staging(cleaned_master(self.spark, self.root)))
 
     @property
     def costs(self):
@@ -111,17 +118,17 @@ def agencies(spark: SparkSession, root: str) -> DataFrame:
 
 def modes(spark: SparkSession, root: str) -> DataFrame:
     """Mode dimension keyed by the first letter of the mode group."""
-    return dims.modes(cleaned_master(spark, root))
+    return dims.modes(cleaned_master(spark, root, months=False))
 
 
 def types_of_service(spark: SparkSession, root: str) -> DataFrame:
     """Type-of-service dimension named by code suffix."""
-    return dims.types_of_service(cleaned_master(spark, root))
+    return dims.types_of_service(cleaned_master(spark, root, months=False))
 
 
 def locations(spark: SparkSession, root: str) -> DataFrame:
     """Location dimension: distinct place and service-area texts, numbered."""
-    return dims.locations(cleaned_master(spark, root))
+    return dims.locations(cleaned_master(spark, root, months=False))
 
 
 def ridership_unpivoted(spark: SparkSession, root: str) -> DataFrame:
@@ -164,12 +171,12 @@ def duplicate_master_rows(spark: SparkSession, root: str) -> DataFrame:
 def unparseable_cells(spark: SparkSession, root: str) -> DataFrame:
     """Cells that would fail the strict cost or ridership casts."""
     m = _Model(spark, root)
-    return profiles.unparseable_cells(m.clean, m.agencies)
+    return profiles.unparseable_cells(cleaned_master(spark, root), m.agencies)
 
 
 def agency_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Agencies whose rows disagree on name, place, type or status."""
-    return profiles.agency_attribute_conflicts(raw_master(spark, root))
+    return profiles.agency_attribute_conflicts(raw_master(spark, root, months=False))
 
 
 def org_type_vote_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +204,7 @@ def implied_trip_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def agency_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Agency ids linked by shared names, transitively."""
-    return _duplicate_groups(raw_master(spark, root))
+    return _duplicate_groups(raw_master(spark, root, months=False))
 
 
 # --- cost analytics --------------------------------------------------------------
@@ -347,7 +354,7 @@ def approx_distinct_agencies_by_state(spark: SparkSession, root: str) -> DataFra
     """Approximate distinct agencies per state (HyperLogLog++)."""
     from farebox.functions.numeric import int_key
 
-    clean = cleaned_master(spark, root)
+    clean = cleaned_master(spark, root, months=False)
     rows = clean.df.filter(F.col(NTD_ID).isNotNull()).select(
         clean.text(HQ_STATE).alias("state"), int_key(F.col(NTD_ID), clean.dtype(NTD_ID)).alias("agency_id"))
     return rows.groupBy("state").agg(
@@ -471,7 +478,7 @@ def org_types_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The published type catalogue plus newly seen labels."""
     from farebox.operators.quality import ConstraintViolation, check_unique
 
-    out = history.org_types_incremental(read_table(spark, root, "org_type_catalog"), cleaned_master(spark, root))
+    out = history.org_types_incremental(read_table(spark, root, "org_type_catalog"), cleaned_master(spark, root, months=False))
     if not check_unique(out, ["org_type"]).isEmpty() or not check_unique(out, ["org_type_id"]).isEmpty():
         raise ConstraintViolation("organization types are not unique")
     return out
@@ -480,7 +487,7 @@ def org_types_incremental(spark: SparkSession, root: str) -> DataFrame:
 def modes_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The published mode catalogue plus modes with unseen letters."""
     return history.modes_incremental(read_table(spark, root, "mode_catalog"),
-                                     dims.modes(cleaned_master(spark, root), strict=False))
+                                     dims.modes(cleaned_master(spark, root, months=False), strict=False))
 
 
 def agency_upsert(spark: SparkSession, root: str, run_time: dt.datetime | None = None) -> DataFrame:

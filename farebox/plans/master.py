@@ -95,15 +95,22 @@ def _cache_key(raw: DataFrame) -> tuple | None:
     return (tuple(raw.columns), tuple(key)) if key else None
 
 
-def load_master(raw: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> Master:
+def load_master(raw: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS, months: bool = True) -> Master:
     """The curated load of a text master (see module docstring). Inference
     statistics are remembered per unchanged local input file, so products
-    built in one session share a single inference pass."""
+    built in one session share a single inference pass.
+
+    ``months=False`` leaves out the month columns, most of a master's width, so that
+    products without boardings do not read them to infer their types."""
     df = trim_headers(raw)
+    require_columns(df, required, "master")
+    if not months:
+        df = df.drop(*select_by_name(df, MONTH_COLUMN))
     allow_wide_codegen(df.sparkSession, len(df.columns))
     if any(not isinstance(f.dataType, T.StringType) for f in df.schema.fields):
         df = as_text(df)
     key = _cache_key(raw)
+    key = key and (months, *key)
     stats = _STATS_CACHE.get(key) if key else None
     if stats is None:
         stats = tuple(column_stats(df))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from farebox.operators.graph import components, connected_components
 from farebox.plans.costs import cost_per_trip_rank_in_state
 from farebox.plans.feed import PLAIN_NUMBER
+from farebox.plans.master import load_master
 from farebox.plans.models import agency_profile_clusters
 from farebox.sources.inference import typed_sql
 from farebox.sources.sinks import _read_text, _write_text
 from farebox.sources.snapshots import read_snapshot, write_csv_snapshot
+from tests.golden import golden_frame
 
 
 def test_a_chain_of_more_than_a_hundred_names_is_one_group(spark):
@@ -60,3 +62,11 @@ def test_clusters_keep_agencies_without_early_boardings(spark):
     rows = [(a, y, m, 100 * a + m) for a in (1, 2, 3) for y in (2018, 2024) for m in range(1, 13) if a > 1 or y > 2019]
     found = agency_profile_clusters(spark.createDataFrame(rows, "agency_id int, year int, month int, riders long"), k=2)
     assert sorted(r.agency_id for r in found.collect()) == [1, 2, 3]
+
+
+def test_master_without_months_types_other_columns_alike(spark):
+    every = load_master(golden_frame(spark))
+    narrow = load_master(golden_frame(spark), months=False)
+    assert every.month_columns and not narrow.month_columns
+    assert narrow.df.dtypes == [t for t in every.df.dtypes if t[0] not in every.month_columns]
+    assert narrow.df.collect() == every.df.drop(*every.month_columns).collect()
