@@ -29,7 +29,7 @@ from pyspark.sql.functions import arrow_udf
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded stretches of text and pairs of tokens that a worker keeps; beyond it they are made anew.
-_KEPT_PIECES, _KEPT_PAIRS = 500_000, 1_000_000
+_KEPT_PIECES, _KEPT_PAIRS = 150_000, 300_000
 
 #: Ids that are decoded together.
 _PART = 4096
