@@ -11,14 +11,17 @@ share a known number of shingles in the first part of both. Texts that share few
 all others together are alone. For the rest, each of the rarest shingles of a text that
 another text has as well makes a cell of the texts that hold it.
 
-**Pivots.** The smallest text of a cell is its pivot. A text belongs to the pivot with
-which it shares most cells (its Voronoi region), and its exact distance to that pivot
-is taken. Texts within the radius are linked.
+**Pivots.** The text of a cell with the greatest reach is its pivot. A text can have no
+more in common with a partner than it shares with all others together, which bounds the
+size of its partners: its reach. A text belongs to the pivot with which it shares most
+cells (its Voronoi region), and its exact distance to that pivot is taken. Texts within
+the radius are linked.
 
 **Windows and recursion.** By the triangle inequality, two texts of one region can only
 be linked if their distances to its pivot differ by no more than the radius. Cells that
 are not yet one component are joined again with more pivots each time, over the pairs
-that lie in that window, until every cell is settled. No cell emits all its pairs while
+that lie in that window and in reach of each other, until every cell is settled. Texts
+that nothing left in their cell can reach drop out. No cell emits all its pairs while
 components can settle it, and no pair within the radius is missed.
 """
 
@@ -121,13 +124,16 @@ def _related(rows: DataFrame, classes: DataFrame, similarity: Fraction) -> DataF
 
 
 def _cells(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """``(node, size, shingle)``: the cells of every class, one for each shared shingle
-    among its rarest, of which partners have at least one in common."""
+    """``(node, size, reach, shingle)``: the cells of every class, one for each shared shingle
+    among its rarest, of which partners have at least one in common. ``reach`` is the size
+    of its largest possible partner, times the numerator of ``similarity``."""
     shared = _shared(sets.select("node", F.explode("members").alias("shingle"))).groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("s")).join(sets.select("node", "size"), "node")
     rarest = F.col("size") - F.ceil(F.col("size") * similarity.numerator / similarity.denominator).cast("int") + 1
     room = (rarest - (F.col("size") - F.size("s"))).cast("int")
-    return shared.filter(room > 0).select("node", "size", F.explode(F.slice("s", 1, room)).alias("s")).select("node", "size", "s.shingle")
+    reach = F.size("s") * (similarity.numerator + similarity.denominator) - F.col("size") * similarity.numerator
+    return (shared.filter(room > 0).select("node", "size", reach.alias("reach"), F.explode(F.slice("s", 1, room)).alias("s"))
+            .select("node", "size", "reach", "s.shingle"))
 
 
 def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -174,9 +180,10 @@ def _links(measured: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _comparable(similarity: Fraction) -> Column:
-    """Sets of very different size cannot be similar."""
+    """Whether two sets are close enough in size and in reach of each other."""
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    return small * similarity.denominator >= large * similarity.numerator
+    near = small * similarity.denominator >= large * similarity.numerator
+    return near & (F.col("reach_a") >= F.col("size_b") * similarity.numerator) & (F.col("reach_b") >= F.col("size_a") * similarity.numerator)
 
 
 def _labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -202,10 +209,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     cells = stage(_cells(sets, similarity), "cells")
     nodes = stage(cells.select("node").distinct(), "candidates")
 
-    pivots = cells.groupBy("shingle").agg(F.min(F.struct("node", "size")).alias("pivot"))
+    pivots = cells.groupBy("shingle").agg(F.max(F.struct("reach", "node", "size")).alias("pivot"))
     shared = (cells.join(pivots, "shingle").filter("node <> pivot.node")
-              .select(F.col("node").alias("a"), F.col("size").alias("size_a"),
-                      F.col("pivot.node").alias("b"), F.col("pivot.size").alias("size_b"))
+              .select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"),
+                      F.col("pivot.node").alias("b"), F.col("pivot.size").alias("size_b"), F.col("pivot.reach").alias("reach_b"))
               .filter(_comparable(similarity)).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n")))
     home = shared.groupBy("a", "size_a").agg(F.max(F.struct("n", "b", "size_b")).alias("h")).select("a", "size_a", "h.b", "h.size_b")
     regions = stage(_measured(home, sets), "regions")
@@ -217,16 +224,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     labels = stage(_labels(links, nodes.select("node")), "labels")
     open_cells = cells
     while True:
-        known = open_cells.select("node", "size", "shingle").join(labels, "node")
-        mixed = known.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo <> hi")
-        open_cells = stage(known.join(mixed.select("shingle"), "shingle"), "open")
+        known = open_cells.select("node", "size", "reach", "shingle").join(labels, "node")
+        mixed = known.groupBy("shingle").agg(
+            F.min("label").alias("lo"), F.max("label").alias("hi"), F.min("size").alias("least"), F.max("reach").alias("most")).filter("lo <> hi")
+        within = (F.col("reach") >= F.col("least") * similarity.numerator) & (F.col("most") >= F.col("size") * similarity.numerator)
+        open_cells = stage(known.join(mixed, "shingle").filter(within).select(*known.columns), "open")
         if open_cells.isEmpty():
             break
-        rank = F.row_number().over(Window.partitionBy("shingle").orderBy("node"))
+        rank = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("reach"), F.desc("node")))
         ahead = open_cells.withColumn("rank", rank).filter(F.col("rank") <= count)
-        pivots = ahead.select("shingle", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
-        pairs = (open_cells.withColumnsRenamed({"node": "a", "size": "size_a"}).join(pivots, "shingle")
-                 .filter("a > b and label <> label_b").filter(_comparable(similarity))
+        pivots = ahead.select("shingle", F.col("node").alias("b"), F.col("size").alias("size_b"),
+                              F.col("reach").alias("reach_b"), F.col("label").alias("label_b"))
+        pairs = (open_cells.withColumnsRenamed({"node": "a", "size": "size_a", "reach": "reach_a"}).join(pivots, "shingle")
+                 .filter("(reach_a, a) < (reach_b, b) and label <> label_b").filter(_comparable(similarity))
                  .select("a", "b", "size_a", "size_b").distinct())
         pairs = _in_window(pairs, placed, similarity)
         links = stage(links.unionByName(_links(_measured(pairs, sets), similarity)), "links")
