@@ -14,15 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.session import checkpoint_dir
 
+#: Whether Spark removes the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made: list[str] = []
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to a new folder and returns the table read from there."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """Writes ``df`` to a new folder and returns the table read from there. Nothing reads
+    the shuffle files of the write again, so they go as soon as the table is there."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     _made.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def drop_staged(spark: SparkSession) -> None:
