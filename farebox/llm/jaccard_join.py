@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     distance = 1 - F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))
     placed = regions.select(F.col("a").alias("node"), F.col("b").alias("home"), distance.alias("far"))
 
-    count = 4
+    count = 16
     labels = stage(_labels(links, nodes.select("node")), "labels")
     open_cells = cells
     while True:
@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         links = stage(links.unionByName(_links(_measured(pairs, sets), similarity)), "links")
         labels = stage(_labels(links, nodes.select("node")), "labels")
         open_cells = open_cells.drop("label").join(ahead.select("shingle", "node"), ["shingle", "node"], "left_anti")
-        count *= 4
+        count *= 16
 
     named = rows.select("key", "size", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = named.filter("label is not null").groupBy("label").agg(F.min("key").alias("component_id"))
