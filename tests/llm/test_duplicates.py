@@ -57,6 +57,20 @@ def test_later_copies_of_a_passage_are_removed_whole(spark):
     assert got == expected
 
 
+def test_repeated_passages_are_found_wherever_their_sentences_are_cut(spark):
+    def text(seed, n, every):
+        return [w + ("." if k % every == every - 1 else "") for k, w in enumerate(words(seed, n))]
+
+    passage, long, short = text("cut", 57, 7), text("long", 52, 99), text("short", 49, 7)
+    before, after = text("before", 30, 8), text("after", 30, 8)
+    docs = [(1, [*text(1, 40, 9), *passage[3:], *text(2, 40, 9), *long, *text(3, 10, 9), *short]),
+            (2, [*before, *passage[3:], *after]), (3, [*before[:9], *long, *after[:9]]), (4, [*after[:5], *short, *before[:5]])]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in docs], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in sentence_spans.remove_repeated_spans(table).collect()}
+    assert got == {1: (" ".join(docs[0][1]), 0), 2: (" ".join([*before, *passage[3:7], passage[56], *after]), 1),
+                   3: (" ".join([*before[:9], *after[:9]]), 1), 4: (" ".join(docs[3][1]), 0)}
+
+
 def test_items_are_found_though_words_changed(spark):
     items = [(k, " ".join(words(f"item{k}", 40))) for k in range(4)] + [(8, None), (9, "")]
     paraphrase = items[1][1].split()
