@@ -86,6 +86,14 @@ def test_items_are_found_though_words_changed(spark):
     assert decontaminate.without_leaks(table, benchmark.limit(0)).count() == len(docs)
 
 
+def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MAX_ITEMS", 2)
+    items = [(k, " ".join(words(f"item{k}", 40))) for k in range(5)]
+    docs = [(k, " ".join(words(k, 300))) for k in range(40)] + [(100 + k, f"{' '.join(words(100 + k, 70))} {t}") for k, t in items]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(100 + k, k) for k in range(5)]
+
+
 def test_common_subsequence_counts_words_in_order():
     item = decontaminate._Item.of([1, 2, 3, 2, 5])
     assert [item.common(p) for p in ([1, 2, 3, 2, 5], [2, 9, 5], [5, 3, 1], [])] == [5, 2, 1, 0]
