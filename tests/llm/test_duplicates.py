@@ -94,6 +94,23 @@ def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(100 + k, k) for k in range(5)]
 
 
+def test_every_item_is_found_that_a_full_comparison_finds(spark):
+    r = random.Random(4)
+    items = [(k, words(f"item{k}", n)) for k, n in enumerate([15, 16, 19, 22, 25, 40, 59, 130, 200, 400] * 4)]
+    docs, expected = [(k, words(k, 300)) for k in range(40)], set()
+    for k, item in items:
+        for changed in (0.0, 0.1, 0.2, 0.3, 0.4):
+            copy = list(item)
+            for at in r.sample(range(len(item)), int(changed * len(item))):
+                copy[at] = f"new{r.random()}"
+            docs.append((len(docs), [*words(len(docs), r.randrange(90)), *copy, *words(-len(docs), 50)]))
+            if len(set(copy) & set(item)) >= 0.6 * len(item) and len(set(copy[-5:]) & set(item[-5:])) >= 3:
+                expected.add((docs[-1][0], k))
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in docs], "doc_id long, text string")
+    found = decontaminate.find_leaks(table, spark.createDataFrame([(k, " ".join(t)) for k, t in items], "item_id long, text string"))
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == expected and len(expected) > 150
+
+
 def test_common_subsequence_counts_words_in_order():
     item = decontaminate._Item.of([1, 2, 3, 2, 5])
     assert [item.common(p) for p in ([1, 2, 3, 2, 5], [2, 9, 5], [5, 3, 1], [])] == [5, 2, 1, 0]
