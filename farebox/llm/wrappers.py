@@ -49,7 +49,18 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<[!?][^>]*>""", re.S | re.I | re.X)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-#: Longest stretch of tokens that is looked for as a repetition, and longest wrapper that is kept.
+#: Elements around or of the article itself, whatever their labels say.
+_WHOLE = frozenset("html body main article".split())
+
+#: Start tags that end an open element of the given name.
+_ENDED_BY = {
+    "p": frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 "
+                   "h4 h5 h6 header hgroup hr li main menu nav ol p pre search section table tbody td tfoot th thead tr ul".split()),
+    "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
+    "td": frozenset("td th tr tbody tfoot".split()), "th": frozenset("td th tr tbody tfoot".split()), "tr": frozenset("tr tbody tfoot".split()),
+}
+
+#: Longest stretch of tokens that is looked for as a repetition, and tokens from which a wrapper is condensed.
 _PERIOD, _LONGEST = 12, 2000
 
 
@@ -70,21 +81,40 @@ def _parts(page: str) -> Iterator[tuple[str, str, bool]]:
 
 
 def _is_aside(name: str, label: str) -> bool:
-    return name in ASIDE or bool(label) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", label))
+    return name in ASIDE or bool(label) and name not in _WHOLE and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", label))
+
+
+def _still_inside(elements: list[str], name: str, ends: bool) -> bool:
+    """Follows a tag after the start of ``elements[0]``. False if that element ended before the tag."""
+    if name == "#":
+        return True
+    if ends:
+        if name in elements:
+            del elements[len(elements) - 1 - elements[::-1].index(name) :]
+            return True
+        return name in INLINE or elements[0] not in INLINE and (elements[0] not in _ENDED_BY or name == "p")
+    while blocks := [k for k, e in enumerate(elements) if e not in INLINE]:
+        if name not in _ENDED_BY.get(elements[blocks[-1]], ()):
+            break
+        del elements[blocks[-1] :]
+    if elements and name not in VOID:
+        elements.append(name)
+    return bool(elements)
 
 
 def stream(page: str) -> list[str]:
     """The block elements and text slots of a page outside navigation, adverts and the like."""
-    out, skipped, depth = [], "", 0
+    out: list[str] = []
+    skipped: list[str] = []
     for name, label, ends in _parts(page):
-        if skipped:
-            depth += (name == skipped) * (-1 if ends else 1)
-            skipped = skipped if depth else ""
-        elif name == "#":
+        if skipped and _still_inside(skipped, name, ends):
+            continue
+        skipped = []
+        if name == "#":
             if out[-1:] != ["#"] and not label.isspace():
                 out.append("#")
         elif name not in VOID and not ends and _is_aside(name, label):
-            skipped, depth = name, 1
+            skipped = [name]
         elif name not in INLINE and name not in VOID:
             out.append(f"/{name}" if ends else f"<{name} {label}".strip())
     return out
@@ -156,18 +186,19 @@ def article_text(page: str, element: str) -> str:
     wanted, _, wanted_label = element[1:].partition(" ")
     blocks: list[list[str]] = [[]]
     every: list[list[str]] = [[]]
-    skipped, depth, inside = "", 0, 0
+    skipped: list[str] = []
+    inside = 0
     seen = not element
     for name, label, ends in _parts(page):
-        if skipped:
-            depth += (name == skipped) * (-1 if ends else 1)
-            skipped = skipped if depth else ""
-        elif name == "#":
+        if skipped and _still_inside(skipped, name, ends):
+            continue
+        skipped = []
+        if name == "#":
             every[-1].append(label)
             if inside:
                 blocks[-1].append(label)
         elif name not in VOID and not ends and (_is_aside(name, label) or name == "header" and not inside):
-            skipped, depth = name, 1
+            skipped = [name]
             every.append([])
             blocks.append([])
         else:

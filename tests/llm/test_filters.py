@@ -81,3 +81,11 @@ def test_article_text_without_the_parts_around_it(spark):
     got = by_key(wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
     assert got[0].text == "Title & more\nFirst bold line next\nSecond <x>" and got[0].n_chars == len(got[0].text)
     assert got[8].text == got[9].text == "" and got[10].text == "plain < text"
+
+
+def test_labels_of_the_whole_page_and_open_paragraphs_hide_no_text():
+    page = ('<html class="no-cookie"><body class="has-sidebar"><main role="main" class="with-menu"><p class="notice">Note<p>One<p>Two'
+            '<ul><li class="share">Share <a>it<li>Three</ul><p><span class="ad">Buy</p><p>Four</main></body></html>')
+    tokens = wrappers.stream(page)
+    assert tokens[:3] == ["<html no-cookie", "<body has-sidebar", "<main main with-menu"] and tokens.count("#") == 4
+    assert wrappers.article_text(page, wrappers.article_element(tokens)) == "One\nTwo\nThree\nFour"
