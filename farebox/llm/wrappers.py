@@ -9,8 +9,9 @@ article is read. Its text is then taken from every page of the host, without the
 that are no article text wherever they stand.
 
 Wrappers are inferred within each batch of pages first. Hosts then only merge the
-different wrappers of their batches, so a host with very many pages needs no more room
-than one with few.
+different wrappers of their batches. Labels that differ from page to page are reduced to what
+they share, and a long wrapper is condensed to the tree of its elements, so a host with very
+many pages needs no more room than one with few, and no part of a page is left out.
 """
 
 from __future__ import annotations
@@ -138,6 +139,69 @@ def fold(tokens: list[str]) -> list[str]:
     return out
 
 
+def _words_of(label: str) -> set[str]:
+    """The words of a label, also with ``#`` for every number."""
+    return {form for word in label.split() for form in (word, re.sub(r"\d+", "#", word))}
+
+
+def _shared(a: str, b: str) -> str:
+    """One token for two start tags whose labels differ by page, with ``~`` before what the labels share, or nothing."""
+    (name, _, x), (other, _, y) = a.partition(" "), b.partition(" ")
+    if name != other or not name.startswith("<"):
+        return ""
+    both = sorted(_words_of(x) & _words_of(y) - {"~"})
+    return " ".join([name, "~", *both]) if both or name[1:] in _WHOLE else ""
+
+
+def _fits(label: str, wanted: str) -> bool:
+    return label == wanted or wanted[:1] == "~" and _words_of(wanted[1:]) <= _words_of(label)
+
+
+#: Labels of one element name below one parent, from which on they no longer count.
+_LABELS = 16
+
+
+def condense(wrapper: list[str]) -> list[str]:
+    """The tree of a wrapper's elements, each written once below its parent; those that occur again are repeated groups."""
+    root: dict = {}
+    names, nodes, repeated = [""], [root], 0
+    again: set[int] = set()
+    for token in wrapper:
+        if token in ("(", ")+"):
+            repeated = max(0, repeated + (1 if token == "(" else -1))
+        elif token.startswith("/"):
+            if token[1:] in names:
+                at = len(names) - 1 - names[::-1].index(token[1:])
+                del names[at:], nodes[at:]
+        elif token.startswith(("<", "#")):
+            name = token.split()[0][1:]
+            while name and name in _ENDED_BY.get(names[-1], ()):
+                del names[-1], nodes[-1]
+            below = nodes[-1]
+            if token not in below and name:
+                alike = [t for t in below if t.split()[0] == f"<{name}"]
+                token = next((t for t in alike if "~" in t and _fits(token.partition(" ")[2], t.partition(" ")[2])), token)
+                if token not in below and len(alike) >= _LABELS:
+                    token = f"<{name} ~"
+            if token in below or repeated:
+                again.add(id(below.setdefault(token, {})))
+            node = below.setdefault(token, {})
+            if name:
+                names.append(name)
+                nodes.append(node)
+    out: list[str] = []
+    left: list = [root]
+    while left:
+        part = left.pop()
+        if isinstance(part, str):
+            out.append(part)
+            continue
+        for token, node in reversed(part.items()):
+            group = id(node) in again
+            left += [")+"] * group + ([f"/{token.split()[0][1:]}", node] if token != "#" else []) + [token] + ["("] * group
+    return out
+
+
 def align(a: list[str], b: list[str]) -> list[str]:
     """The wrapper of two wrappers: what only one of them has is optional."""
     if a == b:
@@ -147,13 +211,16 @@ def align(a: list[str], b: list[str]) -> list[str]:
         if kind == "equal":
             out += a[i:j]
             continue
+        while i < j and k < m and (both := _shared(a[i], b[k])):
+            out.append(both)
+            i, k = i + 1, k + 1
         for part in (a[i:j], b[k:m]):
             marks = [t for t in part if t in ("(", ")+", "[", "]?")]
             if part and len(marks) == len(part):
                 out += part
             elif part:
                 out += ["[", *part, "]?"] if part[0] != "[" or part[-1] != "]?" or part.count("[") > 1 else part
-    return out[:_LONGEST]
+    return condense(out) if len(out) > _LONGEST else out
 
 
 def article_element(wrapper: list[str]) -> str:
@@ -211,7 +278,7 @@ def article_text(page: str, element: str) -> str:
             if name == wanted:
                 if ends:
                     inside = max(0, inside - 1)
-                elif inside or label == wanted_label:
+                elif inside or _fits(label, wanted_label):
                     inside, seen = inside + 1, True
     lines = (" ".join(html.unescape("".join(b)).split()) for b in (blocks if seen and element else every))
     return "\n".join(line for line in lines if line)
@@ -223,7 +290,8 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
         for batch in batches:
             found: dict[str, list[str]] = {}
             for host, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = fold(stream(text.as_py() or ""))[:_LONGEST]
+                tokens = fold(stream(text.as_py() or ""))
+                tokens = condense(tokens) if len(tokens) > _LONGEST else tokens
                 found[host] = align(found[host], tokens) if host in found else tokens
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(map("\n".join, found.values()), pa.string())], ["host", "wrapper"])
 

@@ -89,3 +89,20 @@ def test_labels_of_the_whole_page_and_open_paragraphs_hide_no_text():
     tokens = wrappers.stream(page)
     assert tokens[:3] == ["<html no-cookie", "<body has-sidebar", "<main main with-menu"] and tokens.count("#") == 4
     assert wrappers.article_text(page, wrappers.article_element(tokens)) == "One\nTwo\nThree\nFour"
+
+
+def test_pages_with_labels_of_their_own_share_one_wrapper():
+    wrapper: list[str] = []
+    pages = [f'<html><body class="single postid-{k}"><div class="x{"abcdefghij"[k % 10]}{k}"><p>Top</p></div><div id="post-{k}" class="entry">'
+             f"<h1>T</h1><p>Text {k}</p><h2>S</h2><p>More</p></div><i>End</i></body></html>" for k in range(900)]
+    for page in pages:
+        tokens = wrappers.fold(wrappers.stream(page))
+        wrapper = wrappers.align(wrapper, tokens) if wrapper else tokens
+    element = wrappers.article_element(wrapper)
+    assert len(wrapper) < 2000 and {wrappers.article_text(p, element) for p in pages} == {f"T\nText {k}\nS\nMore" for k in range(900)}
+
+
+def test_an_article_after_a_long_start_is_found():
+    start = "".join(f"<div class='{'abcdefghij'[k % 10]}{k}'><h{k % 6 + 1}>x</h{k % 6 + 1}></div>" for k in range(900))
+    tokens = wrappers.condense(wrappers.fold(wrappers.stream(f"<body>{start}<article class='story'><p>Text</article></body>")))
+    assert len(tokens) < 300 and wrappers.article_element(tokens) == "<article story"
