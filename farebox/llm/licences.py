@@ -5,7 +5,8 @@ regression tells licence families from all other text. It is trained on the noti
 below, in full and with words lost or added, against paragraphs of the corpus itself.
 Its scores are calibrated on paragraphs held out from training, so that the class of
 other text gets what no family claims with confidence. A notice only counts if a notice
-of its family shares enough of its word pairs.
+of its family shares enough of its word pairs. A notice may be wrapped: neighbouring lines
+without an empty line between them are also read together.
 """
 
 from __future__ import annotations
@@ -66,6 +67,14 @@ def _paragraphs(w: Words) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _joined(w: Words, starts: np.ndarray) -> np.ndarray:
+    """For every paragraph, whether it follows the one before it in the same text without an empty line."""
+    line = np.searchsorted(np.flatnonzero(w.data == 10), w.start)
+    out = np.zeros(len(starts), bool)
+    out[1:] = line[starts[1:]] - line[starts[1:] - 1] == 1
+    return out & ~np.isin(starts, w.first)
+
+
 def _features(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of words and of word pairs; the pair that would leave a paragraph repeats its last word."""
     pairs = np.append(run_hashes(hashes, 2), hashes[-1:])
@@ -129,7 +138,8 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
                   agreement: float = 0.6, sample: int = 5_000) -> DataFrame:
     """``(key, paragraph, licence, probability, agreement)`` for every licence notice.
 
-    ``paragraph`` counts the lines with words from 0. Training takes the first line of
+    ``paragraph`` counts the lines with words from 0; a notice over several lines has the
+    number of its first. Training takes the first line of
     ``sample`` texts at most; every line of every text is then classified. Null and empty
     texts have no notices; repeated rows repeat theirs."""
     ranked = docs.select(F.substring_index(text, "\n", 1).alias("line"), F.xxhash64(key).alias("_at")).filter("line is not null")
@@ -138,10 +148,11 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     def pairs(hashes: np.ndarray) -> set[int]:
         return set(run_hashes(hashes, 2).tolist())
 
-    templates = {}
+    templates, longest = {}, 0
     for family, notices in NOTICES.items():
         w = words(pa.array(notices))
         hashes = word_hashes(w, lower=True)
+        longest = max(longest, 2 * int(np.diff(w.first).max()))
         templates[family] = [pairs(hashes[a:b]) for a, b in zip(w.first[:-1], w.first[1:])]
     kind = docs.schema[key].dataType.simpleString()
 
@@ -153,18 +164,38 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
                 if not len(w.start):
                     continue
                 hashes, starts = word_hashes(w, lower=True), _paragraphs(w)
-                single, double = _features(hashes, starts)
                 ends = np.append(starts[1:], len(hashes))
-                sums = np.add.reduceat(model.weights[single] + model.weights[double], starts, axis=0)
-                chance = model.probabilities(sums / np.sqrt(ends - starts)[:, None])
-                best = chance[:, :-1].argmax(axis=1)
                 owner = np.searchsorted(w.first, starts, side="right") - 1
                 number = np.arange(len(starts)) - np.searchsorted(starts, w.first[owner])
-                for k in np.flatnonzero(chance[np.arange(len(best)), best] >= least):
-                    family = _FAMILIES[best[k]]
-                    shared = _agreement(pairs(hashes[starts[k] : ends[k]]), templates[family])
-                    if shared >= agreement:
-                        found.append((a + int(owner[k]), int(number[k]), family, float(chance[k, best[k]]), shared))
+                single, double = _features(hashes, starts)
+                sums = np.add.reduceat(model.weights[single] + model.weights[double], starts, axis=0)
+                # What a line's sum changes by if the next line follows it: its last word then has a pair.
+                after = model.weights[_features(hashes, np.zeros(1, np.int64))[1][ends - 1]] - model.weights[double[ends - 1]]
+                follows = _joined(w, starts)
+                taken = np.zeros(len(starts), bool)
+                k, total, several = np.arange(len(starts)), sums, []
+                for more in range(len(starts)):
+                    chance = model.probabilities(total / np.sqrt(ends[k + more] - starts[k])[:, None])
+                    best = chance[:, :-1].argmax(axis=1)
+                    for at in np.flatnonzero(chance[np.arange(len(best)), best] >= least):
+                        i, family = int(k[at]), _FAMILIES[best[at]]
+                        if more and taken[i : i + more + 1].any():
+                            continue
+                        shared = _agreement(pairs(hashes[starts[i] : ends[i + more]]), templates[family])
+                        if shared >= agreement:
+                            several.append((more > 0, -shared, more, i, family, float(chance[at, best[at]])))
+                            taken[i] |= not more
+                    last = k + more
+                    good = last + 1 < len(starts)
+                    good[good] = follows[last[good] + 1] & (ends[last[good] + 1] - starts[k[good]] <= longest)
+                    k, total = k[good], total[good] + after[last[good]] + sums[last[good] + 1]
+                    if not len(k):
+                        break
+                taken[:] = False
+                for _, shared, more, i, family, probability in sorted(several):
+                    if not taken[i : i + more + 1].any():
+                        taken[i : i + more + 1] = True
+                        found.append((a + int(owner[i]), int(number[i]), family, probability, -shared))
             if found:
                 rows, *rest = zip(*found)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, rest)],

@@ -66,6 +66,15 @@ def test_licence_notices_are_found_and_prose_is_not(spark):
     assert sorted((r.doc_id, r.paragraph, r.licence) for r in found) == [(100, 1, "MIT"), (101, 0, "CC-BY-NC")]
 
 
+def test_licence_notices_over_several_lines_are_found(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    docs = [(k, f"{PROSE} Part {k}.\nMore text {k * 7} follows here.") for k in range(60)]
+    docs += [(100, f"{PROSE}\n{gpl}\n\n{PROSE}"), (101, f"{PROSE}\nReleased under the\nMIT License.\n{PROSE}"), (102, "Released under the\n\nriver.")]
+    found = licences.find_licences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.licence) for r in found) == [(100, 1, "GPL"), (101, 1, "MIT")]
+
+
 def test_wrappers_align_pages_into_groups():
     one = wrappers.fold(["<div", "<p", "#", "/p", "<p", "#", "/p", "/div"])
     assert one == ["<div", "(", "<p", "#", "/p", ")+", "/div"]
