@@ -70,7 +70,7 @@ def refresh_model(spark: SparkSession, raw: Master, target: str) -> DataFrame:
         detail = ", ".join(f"{r['product']}.{r['column']} {r['rule']}: {r['violations']}" for r in checks)
         raise ConstraintViolation(f"model constraints violated: {detail}")
     model = build_model(raw, strict=True)
-    model.products["numeric_profile"].show(len(raw.columns), truncate=False)
+    model.products["numeric_profile"].show(len(raw.df.columns), truncate=False)
     tables = {k: v for k, v in model.products.items() if k != "costs_and_trips_metrics"}
     manifest = publish(spark, target, tables,
                        layouts={"ridership_unpivoted": ["agency_id", "year", "month"]},
