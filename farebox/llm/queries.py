@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, decontaminate, exact_shuffle, jaccard_join, licences, rule_ledger, sentence_spans, url_rules, wrappers
+from farebox.llm import bpe, decontaminate, exact_shuffle, filter_audit, jaccard_join, licences, packing, rule_ledger, sentence_spans, url_rules, wrappers
 from farebox.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -78,3 +78,16 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    pieces = packing.cut_pieces(read_table(spark, root, "documents"), encoding)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack(digests)
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters, by language."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
