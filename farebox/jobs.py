@@ -1,7 +1,7 @@
 """Jobs: one function per product, each taking ``(spark, root)`` where
 ``root`` is the folder holding the stored tables (``transit_master``,
 ``feed_records``, ``agency_prior``, ``org_type_catalog``, ``mode_catalog``,
-``snapshot_files``, each as ``<name>.parquet``). Each returns a DataFrame.
+``snapshot_files``, ``snapshot_contents``, each as ``<name>.parquet``). Each returns a DataFrame.
 Jobs that publish or write files put them under the session's output
 folder (``spark.farebox.outputDir``, or beside ``spark.checkpoint.dir``).
 Optional keyword parameters carry each job's documented defaults."""
@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 
 from farebox.plans import costs as cost_plans
 from farebox.plans import dimensions as dims
-from farebox.plans import facts, feed, history, profiles, ridership
+from farebox.plans import archive, facts, feed, history, profiles, ridership
 from farebox.plans.groups import agency_duplicate_groups as _duplicate_groups
 from farebox.plans.master import HQ_STATE, MODE, NTD_ID, TOS, Master, clean_master, load_master, mode_id
 from farebox.plans.refresh import refresh_model
 from farebox.session import output_dir
-from farebox.sources.sinks import replace_table_jdbc
+from farebox.sources.csv_text import csv_table
+from farebox.sources.sinks import publish, replace_table_jdbc
 from farebox.sources.snapshots import reusable_snapshot, write_csv_snapshot
 from farebox.sources.tables import read_table
 
 
+#: The time at which a refresh decides whether the archived snapshots are recent.
+SNAPSHOT_CUTOFF = dt.datetime(2026, 1, 31, tzinfo=dt.timezone.utc)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
@@ -437,8 +442,6 @@ def raw_table_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replace the raw table with the newest complete download, typed by
     inference; published under the output folder's ``raw_table``, apart
     from the curated master."""
-    from farebox.sources.sinks import publish
-
     records = read_table(spark, root, "feed_records")
     run_id = feed.latest_complete_run(records)
     if run_id is None:
@@ -448,6 +451,30 @@ def raw_table_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{manifest['folder']}/raw_table")
 
 
+def raw_extract_and_load(spark: SparkSession, root: str, now: dt.datetime = SNAPSHOT_CUTOFF, days: int = 60) -> DataFrame:
+    """Refresh the raw table in one run. The newest snapshot in the landing folder written
+    within ``days`` of ``now`` is loaded again. Without one, the latest download without a
+    failed page is flattened, saved as a new snapshot and loaded. A snapshot without a header
+    line fails the run and leaves the raw table as it was."""
+    contents = read_table(spark, root, "snapshot_contents")
+    recent = reusable_snapshot(contents, now, days, folder="landing", columns=("snapshot_id",)).first()
+    if recent is None:
+        records = raw_feed_extract(spark, root, now=now)
+    else:
+        file = contents.filter(F.col("snapshot_id") == recent["snapshot_id"]).dropDuplicates(["snapshot_id"])
+        records = csv_table(file)
+        if not records.columns:
+            raise ValueError(f"snapshot {recent['path']} has no header line")
+    manifest = publish(spark, output_dir(spark, "raw_table"), {"raw_table": feed.typed_by_inference(records)})
+    print(f"raw table: {manifest['row_counts']['raw_table']} rows from {recent['path'] if recent else 'a new download'}")
+    return spark.read.parquet(f"{manifest['folder']}/raw_table")
+
+
+def snapshot_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that a monthly figure had in the archive of snapshots, and in which."""
+    return archive.snapshot_change_history(read_table(spark, root, "snapshot_contents"))
+
+
 def master_to_database(spark: SparkSession, root: str, url: str | None = None,
                        table: str = "transit_master") -> DataFrame:
     """Replace a database table with the curated master and report the rows
@@ -515,14 +542,14 @@ def agency_scd2_history(spark: SparkSession, root: str, run_time: dt.datetime |
 
 # --- streaming ---------------------------------------------------------------------
 
-def _stream_job(spark: SparkSession, root: str, name: str, start, read) -> DataFrame:
-    """Run a streaming product over the landed feed until it has caught up
+def _stream_job(spark: SparkSession, root: str, name: str, start, read, source: str = "feed_records") -> DataFrame:
+    """Run a streaming product over a landing table until it has caught up
     (``availableNow``) into a fresh folder with its own checkpoint, and
     return the maintained table."""
     from farebox.session import fresh_dir
     from farebox.sources.tables import table_path
 
-    source = table_path(root, "feed_records")
+    source = table_path(root, source)
     schema = spark.read.parquet(source).schema
     folder = fresh_dir(spark, "streams", name)
     # a glob lets the file source watch a single landed file as well as a folder
@@ -586,16 +613,9 @@ def agency_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Completed raw snapshots recorded once each by a streaming query over
-    the snapshot folder listing."""
-    from farebox.session import fresh_dir
-    from farebox.sources.tables import table_path
-    from farebox.streaming.snapshots import start_listing_ingest
+    """The records of all finished snapshots in the landing table, each snapshot loaded once
+    by a streaming query."""
+    from farebox.streaming import snapshots as streaming
 
-    source = table_path(root, "snapshot_files")
-    schema = spark.read.parquet(source).schema
-    folder = fresh_dir(spark, "streams", "snapshot_ingest")
-    query = start_listing_ingest(spark, source[:-1] + "[" + source[-1] + "]", schema, f"{folder}/table",
-                                 f"{folder}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{folder}/table/ingested").drop("batch")
+    return _stream_job(spark, root, "snapshot_ingest", streaming.start_snapshot_ingest, streaming.read_ingested,
+                       source="snapshot_contents")

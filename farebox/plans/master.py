@@ -9,7 +9,6 @@ and upper-cases the headquarters city and state.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,8 @@ from pyspark.sql import types as T
 
 from farebox.functions.text import normalize_text, prefix_code, value_to_text, value_to_text_sql
 from farebox.operators.schema import q, require_columns, select_by_name, trim_headers, unnamed_columns
-from farebox.sources.inference import ColumnStats, apply_types, as_text, column_stats, sql_name
+from farebox.session import output_dir
+from farebox.sources.inference import ColumnStats, apply_types, as_text, column_stats, remembered_stats, sql_name, with_file_version
 
 NTD_ID = "ntd_id"
 AGENCY = "agency"
@@ -77,47 +77,25 @@ class Master:
         return [f.name for f in self.df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-_STATS_CACHE: dict[tuple, tuple[ColumnStats, ...]] = {}
-
-
-def _cache_key(raw: DataFrame) -> tuple | None:
-    try:
-        files = raw.inputFiles()
-    except Exception:
-        return None
-    key = []
-    for f in sorted(files):
-        path = f[len("file:"):] if f.startswith("file:") else f
-        if "://" in path or not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        key.append((path, st.st_size, st.st_mtime_ns))
-    return (tuple(raw.columns), tuple(key)) if key else None
-
-
 def load_master(raw: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS, months: bool = True) -> Master:
-    """The curated load of a text master (see module docstring). Inference
-    statistics are remembered per unchanged local input file, so products
-    built in one session share a single inference pass.
+    """The curated load of a text master (see module docstring). The counts behind the
+    types are kept for each file in the output folder's ``column_counts``, so an unchanged
+    master is typed without reading it again, and a new file costs only its own scan.
 
     ``months=False`` leaves out the month columns, most of a master's width, so that
     products without boardings do not read them to infer their types."""
     df = trim_headers(raw)
     require_columns(df, required, "master")
-    if not months:
-        df = df.drop(*select_by_name(df, MONTH_COLUMN))
-    allow_wide_codegen(df.sparkSession, len(df.columns))
-    if any(not isinstance(f.dataType, T.StringType) for f in df.schema.fields):
-        df = as_text(df)
-    key = _cache_key(raw)
-    key = key and (months, *key)
-    stats = _STATS_CACHE.get(key) if key else None
-    if stats is None:
-        stats = tuple(column_stats(df))
-        if key:
-            _STATS_CACHE[key] = stats
-    empty_unnamed = {c for c in unnamed_columns(df)
-                     if next(s for s in stats if s.name == c).n_values == 0}
+    spark = df.sparkSession
+    allow_wide_codegen(spark, len(df.columns))
+    columns = [c for c in df.columns if months or c not in select_by_name(df, MONTH_COLUMN)]
+    versioned = with_file_version(raw) if all(isinstance(f.dataType, T.StringType) for f in df.schema.fields) else None
+    df = as_text(df.select(*map(q, columns)))
+    if versioned is None:
+        stats = column_stats(df)
+    else:
+        stats = remembered_stats(versioned.toDF(*trim_headers(raw).columns, "_file"), columns, output_dir(spark, "column_counts"))
+    empty_unnamed = {s.name for s in stats if s.name in unnamed_columns(df) and s.n_values == 0}
     kept = tuple(s for s in stats if s.name not in empty_unnamed)
     typed = apply_types(df, list(kept))
     require_columns(typed, required, "master")

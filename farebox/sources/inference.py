@@ -5,18 +5,25 @@ types each column from all its values: ``bigint`` when every value is an
 integer, ``double`` when every value is a decimal number (an all-missing
 column is ``double`` too), otherwise ``string``.
 
+A column of integers that holds one beyond bigint stays text, so that the casts of the
+products, not the load, decide about that cell.
+
 Inference needs one pass over the data. The table is unpivoted to
 ``(column_name, cell)`` pairs (a single ``Expand``, no shuffle) and counted
 per column; the partial aggregate on every partition leaves at most one row
 per column to shuffle, and only three counts per column reach the driver.
 Keeping the aggregate narrow keeps it inside whole-stage code generation,
 which a few hundred aggregate expressions in one row would not be.
+
+Counts add up over files. :func:`remembered_stats` keeps those of each file in a table on
+shared storage, so no file is counted twice, whichever session or job reads it next.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +58,12 @@ class ColumnStats:
     n_values: int
     n_integer: int
     n_decimal: int
+    n_beyond_bigint: int = 0
 
     @property
     def inferred_type(self) -> str:
         if self.n_values > 0 and self.n_integer == self.n_values:
-            return "bigint"
+            return "string" if self.n_beyond_bigint else "bigint"
         if self.n_decimal == self.n_values:
             return "double"
         return "string"
@@ -73,17 +81,29 @@ def cells(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.unpivot([], columns, "column_name", "cell")
 
 
+#: What is counted of each column's values.
+COUNTS = ("n_values", "n_integer", "n_decimal", "n_beyond_bigint")
+
+
+def count_cells(df: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
+    """``column_name`` and :data:`COUNTS` of text columns, for each value of the columns ``by``."""
+    by = by or []
+    long = df.unpivot(by, columns, "column_name", "cell").selectExpr(*by, "column_name", f"{value_sql('cell')} AS v")
+    integer = f"v RLIKE {sql_string(INTEGER_VALUE)}"
+    return long.groupBy(*by, "column_name").agg(
+        F.count("v").alias("n_values"),
+        F.expr(f"count_if({integer})").alias("n_integer"),
+        F.expr(f"count_if(v RLIKE {sql_string(DECIMAL_VALUE)})").alias("n_decimal"),
+        # only long integers can be beyond bigint
+        F.expr(f"count_if(length(v) > 18 AND {integer} AND try_cast(trim(v) AS BIGINT) IS NULL)").alias("n_beyond_bigint"))
+
+
 def stats_table(df: DataFrame) -> DataFrame:
     """``(column_name, n_values, n_integer, n_decimal, inferred_type)`` for
     every column of a text table, as a distributed table."""
-    long = cells(as_text(df)).selectExpr("column_name", f"{value_sql('cell')} AS v")
-    counted = long.groupBy("column_name").agg(
-        F.count("v").alias("n_values"),
-        F.expr(f"count_if(v RLIKE {sql_string(INTEGER_VALUE)})").alias("n_integer"),
-        F.expr(f"count_if(v RLIKE {sql_string(DECIMAL_VALUE)})").alias("n_decimal"),
-    )
+    counted = count_cells(as_text(df), df.columns)
     names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    out = names.join(counted, "column_name", "left").fillna(0, ["n_values", "n_integer", "n_decimal"])
+    out = names.join(counted, "column_name", "left").fillna(0, list(COUNTS))
     return out.withColumn(
         "inferred_type",
         F.when((F.col("n_values") > 0) & (F.col("n_integer") == F.col("n_values")), F.lit("bigint"))
@@ -91,12 +111,57 @@ def stats_table(df: DataFrame) -> DataFrame:
         .otherwise(F.lit("string")))
 
 
+def _collected(counts: DataFrame, columns: list[str]) -> list[ColumnStats]:
+    rows = {r["column_name"]: r for r in counts.collect()}
+    return [ColumnStats(c, *(rows[c][n] if c in rows else 0 for n in COUNTS)) for c in columns]
+
+
 def column_stats(df: DataFrame) -> list[ColumnStats]:
     """Collect :class:`ColumnStats` for every column of a text table (one job;
     one small row per column reaches the driver)."""
-    rows = {r["column_name"]: r for r in stats_table(df).collect()}
-    return [ColumnStats(c, rows[c]["n_values"], rows[c]["n_integer"], rows[c]["n_decimal"])
-            for c in df.columns]
+    return _collected(count_cells(as_text(df), df.columns), df.columns)
+
+
+def with_file_version(df: DataFrame) -> DataFrame | None:
+    """The table with ``_file``, which names the file of each row together with its size and
+    time of change; None if the table is not read from files."""
+    try:
+        return df.withColumn("_file", F.expr("xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"))
+    except AnalysisException:
+        return None
+
+
+def remembered_stats(df: DataFrame, columns: list[str], store: str) -> list[ColumnStats]:
+    """:class:`ColumnStats` of text columns of a table with ``_file`` (see
+    :func:`with_file_version`). Counts of its files that the table at ``store`` holds are
+    taken from there; only the others are counted, and added to it. A file that was changed
+    counts as new. Two jobs that count a file at the same time add equal rows, which are
+    taken once."""
+    spark = df.sparkSession
+    versions = df.select("_file").distinct()
+
+    def known() -> tuple[dict[str, ColumnStats], DataFrame]:
+        """The columns whose counts are stored for every file, and the stored counts."""
+        stored = spark.read.parquet(store).filter(F.col("column_name").isin(columns)).dropDuplicates(["_file", "column_name"])
+        totals = versions.join(stored, "_file", "left").rollup("column_name").agg(
+            F.grouping("column_name").alias("total"), F.count_distinct("_file").alias("files"), *[F.sum(n).alias(n) for n in COUNTS]).collect()
+        files = max((r["files"] for r in totals if r["total"]), default=0)
+        return {r["column_name"]: ColumnStats(r["column_name"], *(r[n] for n in COUNTS))
+                for r in totals if not r["total"] and r["column_name"] and r["files"] == files}, stored
+
+    try:
+        found, stored = known()
+    except AnalysisException:
+        found, stored = {}, None
+    if len(found) < len(columns):
+        new = df
+        if stored is not None:
+            whole = stored.groupBy("_file").count().filter(F.col("count") == len(columns))
+            new = df.filter(F.col("_file").isin([r["_file"] for r in versions.join(whole, "_file", "left_anti").collect()]))
+        counts = count_cells(new.select("_file", *[F.col(sql_name(c)) for c in columns]), columns, ["_file"])
+        counts.coalesce(1).write.mode("append").parquet(store)
+        found, _ = known()
+    return [found.get(c, ColumnStats(c, 0, 0, 0)) for c in columns]
 
 
 def typed_sql(name: str, inferred: str) -> str:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "monthly_ridership_"
@@ -35,17 +35,23 @@ def write_csv_snapshot(records: DataFrame, folder: str, now: dt.datetime | None
     return path, written.get["n"]
 
 
+def completed(path: str | Column, folder: str) -> Column:
+    """Whether a path is a finished snapshot: a ``.csv`` directly inside ``folder``. Partial
+    downloads, pointer files, upper-case copies and subfolders are not."""
+    path = F.col(path) if isinstance(path, str) else path
+    return path.rlike("^" + folder.rstrip("/").replace(".", "\\.") + r"/[^/]*\.csv$")
+
+
 def reusable_snapshot(listing: DataFrame, now: dt.datetime, days: int = REUSE_DAYS,
-                      folder: str = "raw") -> DataFrame:
-    """From a file listing ``(path, modification_time, length)``, the newest
-    ``.csv`` directly inside ``folder`` modified at or after ``now - days``
-    (inclusive; later times qualify too, length does not matter). Ties go to
-    the greater path. Zero rows means a new download is due."""
+                      folder: str = "raw", columns: tuple[str, ...] = ("length",)) -> DataFrame:
+    """From a file listing with ``path`` and ``modification_time``, the newest finished
+    snapshot in ``folder`` modified at or after ``now - days`` (inclusive; later times
+    qualify too, length does not matter). Ties go to the greater path, then to the greater
+    further ``columns``. Zero rows means a new download is due."""
     cutoff = F.lit(now - dt.timedelta(days=days)).cast("timestamp")
-    pattern = "^" + folder.rstrip("/").replace(".", "\\.") + r"/[^/]*\.csv$"
-    cands = listing.filter(F.col("path").rlike(pattern) & (F.col("modification_time") >= cutoff))
-    best = cands.agg(F.max(F.struct("modification_time", "path", "length")).alias("_b"))
-    return best.filter(F.col("_b").isNotNull()).select("_b.path", "_b.modification_time", "_b.length")
+    cands = listing.filter(completed("path", folder) & (F.col("modification_time") >= cutoff))
+    best = cands.agg(F.max(F.struct("modification_time", "path", *columns)).alias("_b"))
+    return best.filter(F.col("_b").isNotNull()).select("_b.path", "_b.modification_time", *[f"_b.{c}" for c in columns])
 
 
 def list_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:

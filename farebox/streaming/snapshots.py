@@ -1,53 +1,42 @@
-"""Loading raw snapshots exactly once as they appear.
+"""Loading raw snapshots into the raw table exactly once as they land.
 
-A snapshot counts as completed when it is a ``.csv`` directly inside the
-snapshot folder with content: pointer files, partial downloads (``.part``),
-upper-case copies, archive subfolders and zero-byte files are skipped. The
-file source's own log in the checkpoint remembers which files were loaded,
-so a restarted stream loads each file once."""
+The landing table gets a row whenever a file is sighted, so a file can arrive twice, and
+partial downloads, pointer files and copies in subfolders arrive beside the snapshots. The
+query remembers the ids of the snapshots it has loaded in its checkpoint. Every batch writes
+a folder of its own by the number of the batch, so a batch that is repeated after a failure
+replaces what its first attempt left."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-COMPLETED_SNAPSHOT = r"^raw/[^/]*\.csv$"
+from farebox.sources.csv_text import csv_table
+from farebox.sources.snapshots import completed
 
+#: Added to the columns that the snapshots have.
+LINEAGE = ("snapshot_id", "record_number")
 
-def completed_snapshots(listing: DataFrame) -> DataFrame:
-    """Rows of a snapshot-folder listing that are completed snapshots."""
-    return listing.filter(F.col("path").rlike(COMPLETED_SNAPSHOT) & (F.col("length") > 0))
 
+def start_snapshot_ingest(spark: SparkSession, landing: str, schema: T.StructType, target: str, checkpoint: str,
+                          folder: str = "landing", available_now: bool = True) -> StreamingQuery:
+    """Appends the records of each finished snapshot with text to ``target``, as text columns
+    with the snapshot's id and the record's number. A snapshot without records gives none."""
+    sightings = spark.readStream.schema(schema).parquet(landing)
+    finished = sightings.filter(completed("path", folder) & (F.length("content") > 0))
+    fresh = finished.dropDuplicates(["snapshot_id"])
 
-def start_listing_ingest(spark: SparkSession, listing_path: str, schema, target: str,
-                         checkpoint: str) -> StreamingQuery:
-    """Stream a folder listing ``(path, modification_time, length)`` and
-    record each newly completed snapshot once in ``<target>/ingested``; the
-    de-duplication state holds one entry per snapshot path."""
-    listing = spark.readStream.schema(schema).parquet(listing_path)
-    fresh = completed_snapshots(listing).dropDuplicates(["path"])
+    def load(batch: DataFrame, number: int) -> None:
+        rows = csv_table(batch.persist(), keep=LINEAGE[:1], line=LINEAGE[1])
+        rows.write.mode("overwrite").parquet(f"{target}/batch={number}")
+        batch.unpersist()
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("ingest_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{target}/ingested/batch={batch_id}")
+    writer = fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
-    return (fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-            .trigger(availableNow=True).start())
 
-
-def start_folder_ingest(spark: SparkSession, folder: str, schema, target: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Watch a folder of CSV snapshots and append the rows of each newly
-    completed file once to the raw table ``<target>/raw`` (text columns,
-    with the source file name)."""
-    stream = (spark.readStream.schema(schema).option("header", True).option("escape", '"')
-              .option("pathGlobFilter", "*.csv").csv(folder)
-              .withColumn("source_file", F.input_file_name()))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/raw/batch={batch_id}")
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """All loaded records; snapshots that lack a column give null."""
+    return spark.read.option("mergeSchema", "true").parquet(target).drop("batch")
