@@ -6,10 +6,9 @@ from farebox.functions.numeric import (
     clean_decimal,
     clean_decimal_guarded,
     clean_integer,
-    format_currency,
+    currency_sql,
     int_key,
-    round_ratio,
-    safe_ratio,
+    ratio_sql,
 )
 from farebox.functions.text import (
     NULL_TOKENS,

@@ -85,30 +85,30 @@ def guarded_text(text: Column) -> Column:
     return stripped_decimal_text(F.trim(text))
 
 
-def int_key(c: Column, dtype: T.DataType, what: str = "ntd_id") -> Column:
+def int_key(c: Column, dtype: T.DataType, what: str = "ntd_id", on_error: str = "fail") -> Column:
     """An id cell as ``int``; null stays null, malformed or out-of-range ids
-    fail the job. Doubles are rounded half to even first."""
+    fail the job (or become null, see :func:`strict_cast`). Doubles are rounded half to even first."""
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         c = F.bround(c, 0)
-    text = F.trim(c.cast("string")) if not isinstance(dtype, T.StringType) else F.trim(c)
-    if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        text = F.regexp_replace(text, r"\.0*$", "")
-    return strict_cast(text, T.IntegerType(), INTEGER_TEXT, what)
-
-
-def safe_ratio(a: Column, b: Column) -> Column:
-    """``a / NULLIF(b, 0)``: null when either side is null or ``b`` is zero."""
-    return F.when(b != 0, a / b)
-
-
-def round_ratio(a: Column, b: Column, scale: int = 10) -> Column:
-    """:func:`safe_ratio` rounded half away from zero to ``scale`` decimals,
-    typed ``decimal(38, scale)``."""
-    return F.round(safe_ratio(a, b), scale).cast(T.DecimalType(38, scale))
-
-
-def format_currency(c: Column) -> Column:
-    """``$1,234.50``: dollar sign, minus sign when negative, grouped absolute
-    value with exactly two decimals; null stays null."""
-    return F.when(c.isNotNull(), F.concat(
-        F.lit("$"), F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.format_number(F.abs(c), 2)))
+        text = F.coalesce(c.try_cast(T.DecimalType(38, 0)).cast("string"), c.cast("string"))
+    else:
+        text = F.trim(c.cast("string"))
+    return strict_cast(text, T.IntegerType(), INTEGER_TEXT, what, on_error)
+
+
+def ratio_sql(a: str, b: str) -> str:
+    """SQL for the exact quotient of two amounts with up to two decimals, rounded half away
+    from zero to ten; null if either is null or ``b`` is zero. A decimal division rounds
+    on its own first, so the places after the point come from the remainder, in whole units."""
+    x, y = (f"cast(abs(cast({v} as decimal(26,2))) * 100 as decimal(27,0))" for v in (a, b))
+    rest = f"({x} % {y} * 20000000000BD + {y})"
+    whole = f"cast(({x} - {x} % {y}) / {y} as decimal(27,0))"
+    units = f"cast(({rest} - {rest} % (2BD * {y})) / (2BD * {y}) as decimal(11,0))"
+    value = f"cast({whole} + {units} * 0.0000000001BD as decimal(38,10))"
+    return f"CASE WHEN {b} <> 0 THEN if(({a} < 0) <> ({b} < 0), -{value}, {value}) END"
+
+
+def currency_sql(c: str) -> str:
+    """SQL for an amount as ``$1,234.50``: dollar sign, minus sign when negative, grouped
+    absolute value with exactly two decimals; null stays null."""
+    return f"concat('$', if({c} < 0, '-', ''), format_number(abs({c}), 2))"

@@ -58,6 +58,7 @@ def value_to_text(c: Column, dtype: T.DataType) -> Column:
         via_decimal = _trim_fraction_zeros(c.try_cast(T.DecimalType(38, 18)).cast("string"))
         return (
             F.when(shown.rlike("[Ee]") & via_decimal.isNotNull(), via_decimal)
+            .when(shown.rlike("[Ee]"), F.format_string("%.0f", c))
             .otherwise(F.regexp_replace(shown, r"\.0$", ""))
         )
     if isinstance(dtype, T.DecimalType):
@@ -74,6 +75,7 @@ def value_to_text_sql(expr: str, dtype: T.DataType) -> str:
         dec = f"CAST(try_cast({expr} AS DECIMAL(38,18)) AS STRING)"
         dec_trim = f"CASE WHEN {dec} LIKE '%.%' THEN regexp_replace({dec}, '\\\\.?0+$', '') ELSE {dec} END"
         return (f"CASE WHEN {shown} RLIKE '[Ee]' AND {dec} IS NOT NULL THEN {dec_trim} "
+                f"WHEN {shown} RLIKE '[Ee]' THEN format_string('%.0f', {expr}) "
                 f"ELSE regexp_replace({shown}, '\\\\.0$', '') END")
     if isinstance(dtype, T.DecimalType):
         s = f"CAST({expr} AS STRING)"

@@ -9,6 +9,7 @@ Optional keyword parameters carry each job's documented defaults."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from farebox.plans import dimensions as dims
 from farebox.plans import archive, facts, feed, history, profiles, ridership
 from farebox.plans.groups import agency_duplicate_groups as _duplicate_groups
 from farebox.plans.master import HQ_STATE, MODE, NTD_ID, TOS, Master, clean_master, load_master, mode_id
-from farebox.plans.refresh import refresh_model
+from farebox.plans.refresh import constraint_report, refresh_model
 from farebox.session import output_dir
 from farebox.sources.csv_text import csv_table
 from farebox.sources.sinks import publish, replace_table_jdbc
@@ -197,9 +198,7 @@ def location_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def model_constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations of every key, not-null, foreign-key and width rule."""
-    from farebox.plans.refresh import build_model
-
-    return build_model(raw_master(spark, root), strict=False).constraints
+    return constraint_report(raw_master(spark, root, months=False))
 
 
 def implied_trip_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -384,8 +383,10 @@ def feed_page_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_latest_values(spark: SparkSession, root: str) -> DataFrame:
-    """Current value per series, the latest report winning."""
-    return feed.feed_latest_values(_feed_reports(spark, root))
+    """Current value per series, the latest report winning. The values are kept in a table
+    under the output folder; each call merges the download runs that came since the last."""
+    folder = output_dir(spark, "feed_latest", hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16])
+    return feed.merge_latest_values(read_table(spark, root, "feed_records"), folder)
 
 
 def feed_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +401,7 @@ def feed_late_records(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_master_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Feed's current boardings against the master's month columns."""
-    latest = feed.feed_latest_values(_feed_reports(spark, root))
+    latest = feed_latest_values(spark, root)
     m = _Model(spark, root)
     # only master rows of series the feed reports can match: filter them
     # before the month columns are unpivoted

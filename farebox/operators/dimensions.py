@@ -38,16 +38,6 @@ def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
             .select(*keys, *[F.col("_best._row").getField(c).alias(c) for c in columns]))
 
 
-def most_frequent_per_key(df: DataFrame, keys: Sequence[str], value: str,
-                          count_name: str = "votes") -> DataFrame:
-    """Majority vote of non-null ``value`` per key; ties go to the smallest
-    value. Returns ``keys + [value, count_name]``. Two aggregates, both with
-    partial stages."""
-    counts = (df.filter(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_name)))
-    return pick_most_frequent(counts, keys, value, count_name)
-
-
 def pick_most_frequent(counts: DataFrame, keys: Sequence[str], value: str,
                        count_name: str) -> DataFrame:
     """From counted ``(keys, value, count)`` rows keep, per key, the value
@@ -112,16 +102,3 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     already hold one row per key. Target rows are never touched."""
     new = batch.join(target.select(*keys), list(keys), "left_anti")
     return target.unionByName(new.select(*target.columns))
-
-
-def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                columns: Sequence[str]) -> DataFrame:
-    """``UPDATE target SET col = source.col FROM source WHERE keys match``:
-    matched rows take the source values (a null overwrites), unmatched rows
-    keep theirs. ``source`` must hold one row per key."""
-    src = source.select(*keys, *[F.col(c).alias(f"_src_{c}") for c in columns],
-                        F.lit(True).alias("_matched"))
-    joined = target.join(src, list(keys), "left")
-    for c in columns:
-        joined = joined.withColumn(c, F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)))
-    return joined.select(*target.columns)

@@ -41,20 +41,6 @@ def unnamed_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if UNNAMED_HEADER.match(c)]
 
 
-def drop_empty_unnamed(df: DataFrame, null_counts: dict[str, int] | None = None) -> DataFrame:
-    """Drop the columns that are both unnamed and entirely null. ``null_counts``
-    may carry already computed non-null counts per column; otherwise one
-    aggregate counts them."""
-    candidates = unnamed_columns(df)
-    if not candidates:
-        return df
-    if null_counts is None:
-        row = df.agg(*[F.count(q(c)).alias(f"n{i}") for i, c in enumerate(candidates)]).first()
-        null_counts = {c: row[f"n{i}"] for i, c in enumerate(candidates)}
-    empty = [c for c in candidates if null_counts.get(c, 1) == 0]
-    return df.drop(*empty) if empty else df
-
-
 def require_columns(df: DataFrame, required: Iterable[str], what: str = "table") -> DataFrame:
     """Fail with the sorted list of missing column names (case-sensitive);
     extra columns are allowed."""
@@ -64,11 +50,6 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str = "table")
     return df
 
 
-def select_by_type(df: DataFrame, *types: type[T.DataType]) -> list[str]:
-    """Names of the columns whose type is one of ``types``."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, types)]
-
-
 def select_by_name(df: DataFrame, pattern: str) -> list[str]:
     """Names of the columns whose whole name matches the regex ``pattern``."""
     rx = re.compile(pattern)
@@ -86,16 +67,3 @@ def unpivot_keep_nulls(df: DataFrame, ids: Sequence[str | Column], columns: Sequ
         return df.select(*id_cols, F.lit(None).cast("string").alias(key),
                          F.lit(None).cast(schema_value).alias(value)).limit(0)
     return df.unpivot(id_cols, [q(c) for c in columns], key, value)
-
-
-def unpivot_drop_nulls(df: DataFrame, columns: Sequence[str], key: str = "column_name",
-                       value: str = "value") -> DataFrame:
-    """Flatten a table to ``(column name, text value)`` pairs, dropping nulls."""
-    text = df.select(*[q(c).cast("string").alias(c) for c in columns])
-    return unpivot_keep_nulls(text, [], columns, key, value).filter(F.col(value).isNotNull())
-
-
-def stack_structs(df: DataFrame, entries: Sequence[Column]) -> DataFrame:
-    """Generate one output row per struct in ``entries`` for every input row
-    (a lateral ``inline``); used to unpivot with per-column literals."""
-    return df.select(F.inline(F.array(*entries)))

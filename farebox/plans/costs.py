@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.numeric import round_ratio
+from farebox.functions.numeric import ratio_sql
 from farebox.plans.master import state_key
 
 MONEY_TOTAL = T.DecimalType(24, 2)
@@ -18,7 +18,7 @@ def money_totals() -> list[Column]:
 
 
 def recovery() -> Column:
-    return round_ratio(F.col("fares_total"), F.col("ops_total")).alias("recovery")
+    return F.expr(ratio_sql("fares_total", "ops_total")).alias("recovery")
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str,

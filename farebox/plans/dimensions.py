@@ -63,11 +63,11 @@ def org_types(clean: Master) -> DataFrame:
     return numbered.select(org_type_id.alias("org_type_id"), "org_type")
 
 
-def agency_rows(raw: Master) -> DataFrame:
+def agency_rows(raw: Master, on_error: str = "fail") -> DataFrame:
     """Master rows that carry an agency id, keyed by the integer id."""
     df = raw.df.filter(F.col(NTD_ID).isNotNull())
     return df.select(
-        int_key(F.col(NTD_ID), raw.dtype(NTD_ID)).alias("agency_id"),
+        int_key(F.col(NTD_ID), raw.dtype(NTD_ID), on_error=on_error).alias("agency_id"),
         raw.text(AGENCY).alias("agency"),
         raw.text(HQ_CITY).alias("city"),
         raw.text(HQ_STATE).alias("state"),
@@ -76,11 +76,11 @@ def agency_rows(raw: Master) -> DataFrame:
     )
 
 
-def org_type_votes(raw: Master, types: DataFrame) -> DataFrame:
+def org_type_votes(raw: Master, types: DataFrame, on_error: str = "fail") -> DataFrame:
     """``(agency_id, org_type_id, votes)``: rows whose label equals a
     published organization type vote for its id. The type table is bounded
     (at most 32,767 rows), so it is broadcast."""
-    rows = agency_rows(raw).select("agency_id", "org_type")
+    rows = agency_rows(raw, on_error).select("agency_id", "org_type")
     return (rows.join(F.broadcast(types), "org_type")
             .groupBy("agency_id", "org_type_id").agg(F.count(F.lit(1)).alias("votes")))
 
@@ -90,12 +90,13 @@ def agencies(raw: Master, types: DataFrame, strict: bool = True) -> DataFrame:
     the row with an active status first, then by name, city and state
     (binary order, nulls last); plus the agency's most voted organization
     type, ties to the lowest id, null when no row votes."""
-    rows = agency_rows(raw)
+    on_error = "fail" if strict else "null"
+    rows = agency_rows(raw, on_error)
     inactive = F.when(F.col("status").ilike("active%"), F.lit(0)).otherwise(F.lit(1))
     best = first_row_per_key(rows, ["agency_id"],
                              [inactive, F.col("agency"), F.col("city"), F.col("state")],
                              ["agency", "city", "state"])
-    votes = org_type_votes(raw, types)
+    votes = org_type_votes(raw, types, on_error)
     winner = pick_most_frequent(votes, ["agency_id"], "org_type_id", "votes")
     out = best.join(winner, "agency_id", "left")
     agency = F.col("agency")

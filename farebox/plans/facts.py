@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.numeric import clean_decimal, clean_integer, format_currency, int_key, round_ratio
+from farebox.functions.numeric import clean_decimal, clean_integer, currency_sql, int_key, ratio_sql
 from farebox.operators.schema import q
 from farebox.sources.inference import sql_name
 from farebox.plans.master import (
@@ -37,6 +37,16 @@ COST_MEASURES = (
 )
 
 
+# what the metrics view adds to the cost fact: (column, SQL)
+METRICS = (
+    ("cost_recovery_ratio", ratio_sql("fares_fy", "ops_exps_fy")),
+    ("fare_per_mile", ratio_sql("fares_fy", "rider_miles_fy")),
+    ("cost_per_mile", ratio_sql("ops_exps_fy", "rider_miles_fy")),
+    ("avg_net_cost_per_trip", "cast(avg_cost_per_trip_fy - avg_fares_per_trip_fy as decimal(11,2))"),
+    *((f"{c}_fmt", currency_sql(c)) for c in ("fares_fy", "ops_exps_fy", "avg_cost_per_trip_fy", "avg_fares_per_trip_fy")),
+)
+
+
 def ridership_staging(clean: Master) -> Master:
     """The clean master with the integer ``agency_id`` appended (null on
     totals rows; a malformed id fails)."""
@@ -93,12 +103,12 @@ def cost_measure(clean: Master, column: str, kind: str, precision: int | None,
     return clean_decimal(text, precision, 2, what=column, on_error=on_error)
 
 
-def cost_rows(clean: Master, agencies: DataFrame, extra: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+def cost_rows(clean: Master, agencies: DataFrame, extra: Sequence[tuple[str, Column]] = (), on_error: str = "fail") -> DataFrame:
     """Master rows that belong to a known agency, with their text measures
     still raw. A semi join: the planner broadcasts the agencies at run time
     when they are small and otherwise splits a hot agency across tasks."""
     rows = clean.df.filter(F.col(NTD_ID).isNotNull()).select(
-        int_key(F.col(NTD_ID), clean.dtype(NTD_ID)).alias("agency_id"),
+        int_key(F.col(NTD_ID), clean.dtype(NTD_ID), on_error=on_error).alias("agency_id"),
         *[q(c) for _, c, _, _ in COST_MEASURES],
         *[c.alias(n) for n, c in extra])
     return rows.join(agencies.select("agency_id"), "agency_id", "left_semi")
@@ -108,7 +118,7 @@ def costs_and_trips(clean: Master, agencies: DataFrame, on_error: str = "fail",
                     extra: Sequence[tuple[str, Column]] = ()) -> DataFrame:
     """The fiscal-year cost fact: six cleaned measures for every master row
     of a known agency; repeats kept, nothing aggregated."""
-    rows = cost_rows(clean, agencies, extra)
+    rows = cost_rows(clean, agencies, extra, on_error)
     typed = clean.with_df(rows)
     measures = [cost_measure(typed, src, kind, p, on_error).alias(out)
                 for out, src, kind, p in COST_MEASURES]
@@ -118,17 +128,9 @@ def costs_and_trips(clean: Master, agencies: DataFrame, on_error: str = "fail",
 def costs_and_trips_metrics(costs: DataFrame) -> DataFrame:
     """Cost recovery, per-mile ratios (exact quotients rounded half away from
     zero to 10 decimals), net cost per trip and currency strings."""
-    fares, opex, miles = F.col("fares_fy"), F.col("ops_exps_fy"), F.col("rider_miles_fy")
-    miles_dec = miles.cast(T.DecimalType(20, 0))
-    return costs.select(
-        *costs.columns,
-        round_ratio(fares, opex).alias("cost_recovery_ratio"),
-        round_ratio(fares, miles_dec).alias("fare_per_mile"),
-        round_ratio(opex, miles_dec).alias("cost_per_mile"),
-        (F.col("avg_cost_per_trip_fy") - F.col("avg_fares_per_trip_fy")).cast(T.DecimalType(11, 2))
-        .alias("avg_net_cost_per_trip"),
-        format_currency(fares).alias("fares_fy_fmt"),
-        format_currency(opex).alias("ops_exps_fy_fmt"),
-        format_currency(F.col("avg_cost_per_trip_fy")).alias("avg_cost_per_trip_fy_fmt"),
-        format_currency(F.col("avg_fares_per_trip_fy")).alias("avg_fares_per_trip_fy_fmt"),
-    )
+    return costs.selectExpr("*", *[f"{sql} AS {name}" for name, sql in METRICS])
+
+
+def metrics_view_sql(costs: str) -> str:
+    """The same as a query over the table or folder ``costs``, to define a view with."""
+    return f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in METRICS)} FROM {costs}"

@@ -8,12 +8,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.numeric import DECIMAL_TEXT, INTEGER_TEXT
 from farebox.functions.text import normalize_text
-from farebox.operators.quality import (
-    check_foreign_key,
-    check_max_length,
-    check_not_null,
-    check_unique,
-)
+from farebox.operators.quality import Rule
 from farebox.operators.schema import q, trim_headers
 from farebox.plans.dimensions import MODE_NAME_WIDTH, agency_rows
 from farebox.plans.facts import COST_MEASURES
@@ -179,41 +174,22 @@ def location_collisions(locations: DataFrame) -> DataFrame:
     return counted.filter(F.col("n_locations") > 1)
 
 
-def _count_rule(df: DataFrame, product: str, rule: str, column: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(product).alias("product"), F.lit(rule).alias("rule"), F.lit(column).alias("column"),
-        F.col("violations").cast("bigint").alias("violations"))
-
-
-def _count_unique(df: DataFrame, product: str, column: str) -> DataFrame:
-    return check_unique(df, [column]).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("violations")).select(
-        F.lit(product).alias("product"), F.lit("unique").alias("rule"), F.lit(column).alias("column"),
-        F.col("violations").cast("bigint").alias("violations"))
-
-
-def constraint_report(agencies: DataFrame, types: DataFrame, modes: DataFrame, tos: DataFrame,
-                      locations: DataFrame, costs: DataFrame) -> DataFrame:
-    """Violations of every key, not-null, foreign-key and width rule of the
-    model: 13 rows ``(product, rule, column, violations)``."""
-    parts = [
-        _count_rule(check_not_null(agencies, "agency_id"), "agencies", "not_null", "agency_id"),
-        _count_rule(check_not_null(agencies, "agency"), "agencies", "not_null", "agency"),
-        _count_rule(check_not_null(types, "org_type_id"), "org_types", "not_null", "org_type_id"),
-        _count_rule(check_not_null(types, "org_type"), "org_types", "not_null", "org_type"),
-        _count_rule(check_not_null(modes, "mode_id"), "modes", "not_null", "mode_id"),
-        _count_unique(agencies, "agencies", "agency_id"),
-        _count_unique(types, "org_types", "org_type"),
-        _count_unique(modes, "modes", "mode_id"),
-        _count_unique(tos, "types_of_service", "tos_id"),
-        _count_unique(locations, "locations", "location_id"),
-        _count_rule(check_foreign_key(agencies, types, "org_type_id"), "agencies", "foreign_key", "org_type_id"),
-        _count_rule(check_foreign_key(costs, agencies, "agency_id"), "costs_and_trips", "foreign_key", "agency_id"),
-        _count_rule(check_max_length(modes, "mode_name", MODE_NAME_WIDTH), "modes", "max_length", "mode_name"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+#: Every key, not-null, foreign-key and width rule of the model.
+MODEL_RULES = (
+    Rule("agencies", "not_null", "agency_id"),
+    Rule("agencies", "not_null", "agency"),
+    Rule("org_types", "not_null", "org_type_id"),
+    Rule("org_types", "not_null", "org_type"),
+    Rule("modes", "not_null", "mode_id"),
+    Rule("agencies", "unique", "agency_id"),
+    Rule("org_types", "unique", "org_type"),
+    Rule("modes", "unique", "mode_id"),
+    Rule("types_of_service", "unique", "tos_id"),
+    Rule("locations", "unique", "location_id"),
+    Rule("agencies", "foreign_key", "org_type_id", parent=("org_types", "org_type_id")),
+    Rule("costs_and_trips", "foreign_key", "agency_id", parent=("agencies", "agency_id")),
+    Rule("modes", "max_length", "mode_name", width=MODE_NAME_WIDTH),
+)
 
 
 def implied_trip_consistency(costs: DataFrame) -> DataFrame:

@@ -2,81 +2,67 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators.quality import ConstraintViolation
+from farebox.operators.quality import ConstraintViolation, count_violations
 from farebox.plans import dimensions as dims
 from farebox.plans import facts
 from farebox.plans.master import Master, clean_master
-from farebox.plans.profiles import constraint_report, numeric_profile
-from farebox.sources.sinks import publish
+from farebox.plans.profiles import MODEL_RULES, numeric_profile
+from farebox.sources.sinks import Publication
 
-# the order in which products are listed in a publication
-PRODUCTS = ("clean_master", "numeric_profile", "org_types", "agencies", "modes", "types_of_service",
-            "locations", "ridership_staging", "ridership_unpivoted", "costs_and_trips",
-            "costs_and_trips_metrics")
+#: The order in which lookups in the long fact narrow it down.
+RIDERSHIP_LAYOUT = ("agency_id", "year", "month")
 
+METRICS_VIEW = "costs_and_trips_metrics"
 
-@dataclass
-class Model:
-    products: dict[str, DataFrame]
-    constraints: DataFrame
 
+def constraint_report(raw: Master) -> DataFrame:
+    """Violations of :data:`MODEL_RULES` by the products of a master, built without their own
+    failing checks. The dimensions are built once and checkpointed, as several rules read them."""
+    from farebox.session import checkpoint_dir
 
-def build_model(raw: Master, strict: bool = True) -> Model:
-    """Every product of the model as lazy DataFrames, plus the constraint
-    report over them. With ``strict`` the casts and checks of each product
-    fail the job; without it they give null so violations can be counted."""
+    checkpoint_dir(raw.df.sparkSession)
     clean = clean_master(raw)
-    on_error = "fail" if strict else "null"
-    types = dims.org_types(clean)
-    agencies = dims.agencies(raw, types, strict=strict)
-    modes = dims.modes(clean, strict=strict)
-    tos = dims.types_of_service(clean)
-    locations = dims.locations(clean)
-    staging = facts.ridership_staging(clean)
-    costs = facts.costs_and_trips(clean, agencies, on_error=on_error)
-    products = {
-        "clean_master": clean.df,
-        "numeric_profile": numeric_profile(clean),
-        "org_types": types,
-        "agencies": agencies,
-        "modes": modes,
-        "types_of_service": tos,
-        "locations": locations,
-        "ridership_staging": staging.df,
-        "ridership_unpivoted": facts.ridership_unpivoted(staging, on_error=on_error),
-        "costs_and_trips": costs,
-        "costs_and_trips_metrics": facts.costs_and_trips_metrics(costs),
+    types = dims.org_types(clean).checkpoint()
+    agencies = dims.agencies(raw, types, strict=False).checkpoint()
+    tables = {
+        "org_types": types, "agencies": agencies, "modes": dims.modes(clean, strict=False).checkpoint(),
+        "types_of_service": dims.types_of_service(clean), "locations": dims.locations(clean),
+        "costs_and_trips": facts.cost_rows(clean, agencies, on_error="null").select("agency_id"),
     }
-    report = constraint_report(agencies, types, modes, tos, locations, costs)
-    return Model(products, report)
+    return count_violations(tables, MODEL_RULES)
 
 
 def refresh_model(spark: SparkSession, raw: Master, target: str) -> DataFrame:
     """Validate, rebuild, check and publish all products together.
 
-    The constraint report runs first over the unchecked build; any
-    violation stops the run before anything is written. The strict build is
-    then written to a new version folder and published by replacing one
-    pointer file, so a failing cast leaves the previous publication in
-    place. The metrics stay a view over the cost fact (recorded in the
-    manifest), and the numeric profile is printed for the operator. Returns
-    ``(product, row_count)`` for the eleven products."""
-    checks = build_model(raw, strict=False).constraints.filter("violations > 0").collect()
-    if checks:
-        detail = ", ".join(f"{r['product']}.{r['column']} {r['rule']}: {r['violations']}" for r in checks)
-        raise ConstraintViolation(f"model constraints violated: {detail}")
-    model = build_model(raw, strict=True)
-    model.products["numeric_profile"].show(len(raw.df.columns), truncate=False)
-    tables = {k: v for k, v in model.products.items() if k != "costs_and_trips_metrics"}
-    manifest = publish(spark, target, tables,
-                       layouts={"ridership_unpivoted": ["agency_id", "year", "month"]},
-                       views={"costs_and_trips_metrics": "costs_and_trips"})
-    counts = dict(manifest["row_counts"])
-    metrics = facts.costs_and_trips_metrics(spark.read.parquet(f"{manifest['folder']}/costs_and_trips"))
-    counts["costs_and_trips_metrics"] = metrics.count()
-    rows = [(name, int(counts[name])) for name in PRODUCTS]
-    return spark.createDataFrame(rows, "product string, row_count bigint")
+    The typed master is written first, so the text master is read once and every product is
+    built from the typed copy. Products are written to a new version, each built on those
+    written before it, and the rules are counted on the written tables. A failing cast or any
+    violation stops the run before the version is published. The metrics are a view in the
+    session's catalog over the published cost fact. The numeric profile is printed for the
+    operator. Returns ``(product, row_count)`` for the eleven products."""
+    new = Publication(spark, target)
+    raw = raw.with_df(new.write("typed_master", raw.df))
+    clean = clean_master(raw)
+    clean = clean.with_df(new.write("clean_master", clean.df))
+    new.write("numeric_profile", numeric_profile(clean)).show(len(clean.df.columns), truncate=False)
+    types = new.write("org_types", dims.org_types(clean))
+    agencies = new.write("agencies", dims.agencies(raw, types))
+    new.write("modes", dims.modes(clean))
+    new.write("types_of_service", dims.types_of_service(clean))
+    new.write("locations", dims.locations(clean))
+    staging = facts.ridership_staging(clean)
+    staging = staging.with_df(new.write("ridership_staging", staging.df))
+    new.write("ridership_unpivoted", facts.ridership_unpivoted(staging), RIDERSHIP_LAYOUT)
+    new.write("costs_and_trips", facts.costs_and_trips(clean, agencies))
+    broken = count_violations(new.tables, MODEL_RULES).filter("violations > 0").collect()
+    if broken:
+        raise ConstraintViolation("model constraints violated: " + ", ".join(
+            f"{r['product']}.{r['column']} {r['rule']}: {r['violations']}" for r in broken))
+    manifest = new.publish()
+    spark.sql(f"CREATE OR REPLACE VIEW {METRICS_VIEW} AS " + facts.metrics_view_sql(f"parquet.`{manifest['folder']}/costs_and_trips`"))
+    counts = {name: n for name, n in manifest["row_counts"].items() if name != "typed_master"}
+    counts[METRICS_VIEW] = counts["costs_and_trips"]
+    return spark.createDataFrame(list(counts.items()), "product string, row_count bigint")

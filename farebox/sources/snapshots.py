@@ -54,15 +54,6 @@ def reusable_snapshot(listing: DataFrame, now: dt.datetime, days: int = REUSE_DA
     return best.filter(F.col("_b").isNotNull()).select("_b.path", "_b.modification_time", *[f"_b.{c}" for c in columns])
 
 
-def list_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A listing ``(path, modification_time, length)`` of a snapshot folder,
-    relative to its parent, read without file contents."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(folder).select("path", F.col("modificationTime").alias("modification_time"), "length"))
-    parent = folder.rstrip("/").rsplit("/", 1)[0]
-    return listing.withColumn("path", F.regexp_replace("path", "^.*?" + parent.split(":")[-1] + "/", ""))
-
-
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV snapshot as text columns, with or without a byte
     order mark. Cells may hold line breaks, commas and quotes."""

@@ -3,7 +3,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.functions.numeric import clean_decimal, clean_decimal_guarded, clean_integer, format_currency
+from farebox.functions.numeric import clean_decimal, clean_decimal_guarded, clean_integer, currency_sql, ratio_sql
 from farebox.functions.text import value_to_text
 
 VECTORS = [
@@ -50,5 +50,29 @@ def test_value_to_text_renders_doubles_plainly(spark):
 def test_format_currency(spark):
     df = spark.createDataFrame([(D("1000.00"),), (D("-30.00"),), (D("0.50"),), (None,), (D("1234567.89"),)],
                                "m decimal(14,2)")
-    got = [r.f for r in df.select(format_currency(F.col("m")).alias("f")).collect()]
+    got = [r.f for r in df.select(F.expr(currency_sql("m")).alias("f")).collect()]
     assert got == ["$1,000.00", "$-30.00", "$0.50", None, "$1,234,567.89"]
+
+
+def test_ratios_are_exact_quotients(spark):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    pairs = [("1.00", "3.00"), ("-2.00", "3.00"), ("99999999999999999999.99", "0.01"), ("0.01", "99999999999999.99"), ("1.00", "8.00"), ("5.00", "0.00"),
+             (None, "1.00"), ("0.00", "-7.00"), ("12345678901234567890.12", "98765432109876.54"), ("-1.00", "-3.00"), ("4.00", "12800000000.00")]
+    df = spark.createDataFrame([(a and Decimal(a), b and Decimal(b)) for a, b in pairs], "a decimal(24,2), b decimal(24,2)")
+    with localcontext() as context:
+        context.prec = 80
+        want = [None if a is None or not Decimal(b) else (Decimal(a) / Decimal(b)).quantize(Decimal("1e-10"), ROUND_HALF_UP) for a, b in pairs]
+    assert [r.r for r in df.select(F.expr(ratio_sql("a", "b")).alias("r")).collect()] == want
+
+
+def test_large_doubles_are_written_in_full(spark):
+    from pyspark.sql.types import DoubleType
+
+    from farebox.functions.text import value_to_text, value_to_text_sql
+
+    df = spark.createDataFrame([(1e21,), (12345678.0,), (4.5,), (1.5e-7,), (1e300,), (None,)], "d double")
+    want = ["1000000000000000000000", "12345678", "4.5", "0.00000015", "%.0f", None]
+    for expr in (value_to_text(F.col("d"), DoubleType()), F.expr(value_to_text_sql("d", DoubleType()))):
+        got = [r.t for r in df.select(expr.alias("t")).collect()]
+        assert got[:4] == want[:4] and got[4] == "1" + "0" * 300 and got[5] is None
