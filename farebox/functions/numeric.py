@@ -68,9 +68,11 @@ def clean_integer(text: Column, allow_plus: bool = True, what: str = "count",
                   on_error: str = "fail") -> Column:
     """Counts: keep digits and signs (``+`` only when ``allow_plus``), so a
     decimal point is deleted; empty -> null; strict bigint cast."""
+    # most cells are plain or grouped digits, which need no pattern to be read
+    plain = F.translate(text, ",", "").try_cast(T.LongType())
     # once only digits and signs remain, the integer cast itself rejects
     # malformed text ('-', '1-2', '1+2') and overflow, so no pattern is needed
-    return strict_cast(stripped_integer_text(text, allow_plus), T.LongType(), None, what, on_error)
+    return F.coalesce(plain, strict_cast(stripped_integer_text(text, allow_plus), T.LongType(), None, what, on_error))
 
 
 def clean_decimal_guarded(text: Column) -> Column:

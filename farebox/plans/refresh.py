@@ -34,6 +34,13 @@ def constraint_report(raw: Master) -> DataFrame:
     return count_violations(tables, MODEL_RULES)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """A table that comes in fewer parts than the cluster has cores, dealt over all of them.
+    Larger tables stay as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def refresh_model(spark: SparkSession, raw: Master, target: str) -> DataFrame:
     """Validate, rebuild, check and publish all products together.
 
@@ -44,7 +51,7 @@ def refresh_model(spark: SparkSession, raw: Master, target: str) -> DataFrame:
     session's catalog over the published cost fact. The numeric profile is printed for the
     operator. Returns ``(product, row_count)`` for the eleven products."""
     new = Publication(spark, target)
-    raw = raw.with_df(new.write("typed_master", raw.df))
+    raw = raw.with_df(new.write("typed_master", spread(raw.df)))
     clean = clean_master(raw)
     clean = clean.with_df(new.write("clean_master", clean.df))
     new.write("numeric_profile", numeric_profile(clean)).show(len(clean.df.columns), truncate=False)
