@@ -175,9 +175,13 @@ def duplicate_master_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unparseable_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Cells that would fail the strict cost or ridership casts."""
+    """Cells that would fail the strict cost or ridership casts, written to the output
+    folder's ``quarantine/master_cells``."""
     m = _Model(spark, root)
-    return profiles.unparseable_cells(cleaned_master(spark, root), m.agencies)
+    cells = profiles.unparseable_cells(cleaned_master(spark, root), m.agencies)
+    path = output_dir(spark, "quarantine", "master_cells")
+    cells.write.mode("overwrite").parquet(path)
+    return spark.read.schema(cells.schema).parquet(path)
 
 
 def agency_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +249,19 @@ def cost_per_trip_rank_in_state(spark: SparkSession, root: str) -> DataFrame:
     return cost_plans.cost_per_trip_rank_in_state(m.costs, m.agencies)
 
 
+def service_cost_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Filed services against what their size, mode and type of service should cost."""
+    return cost_plans.service_cost_benchmark(read_table(spark, root, "operator_filings"))
+
+
+def agency_peers(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """The five most comparable agencies of each, with the cost recovery of both."""
+    from farebox.plans.peers import agency_peers as peers
+
+    m = _Model(spark, root)
+    return peers(m.annual, ridership.agency_mode_mix(m.long), cost_plans.agency_cost_summary(m.costs), year)
+
+
 # --- ridership analytics -------------------------------------------------------
 
 def monthly_ridership_by_agency(spark: SparkSession, root: str) -> DataFrame:
@@ -373,8 +390,11 @@ def approx_top_agencies(spark: SparkSession, root: str) -> DataFrame:
 # --- feed ------------------------------------------------------------------------
 
 def feed_records_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed feed line parsed into text columns."""
-    return feed.feed_records_table(read_table(spark, root, "feed_records"))
+    """Every landed feed line parsed into text columns. Lines that are no JSON objects are
+    written to the output folder's ``quarantine/feed_lines``."""
+    landed = read_table(spark, root, "feed_records")
+    feed.quarantined_lines(landed).write.mode("overwrite").parquet(output_dir(spark, "quarantine", "feed_lines"))
+    return feed.feed_records_table(landed)
 
 
 def feed_page_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -394,6 +414,11 @@ def feed_revisions(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_revisions(_feed_reports(spark, root))
 
 
+def feed_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly boardings of the feed as known at each past month end."""
+    return feed.feed_vintages(_feed_reports(spark, root))
+
+
 def feed_late_records(spark: SparkSession, root: str) -> DataFrame:
     """Reports arriving more than six months after their month."""
     return feed.feed_late_records(_feed_reports(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,3 +104,26 @@ def cost_per_trip_rank_in_state(costs: DataFrame, agencies: DataFrame) -> DataFr
         "agency_id", "state", "avg_cost",
         F.rank().over(w).cast("int").alias("cost_rank"),
         F.count(F.lit(1)).over(Window.partitionBy("state")).cast("bigint").alias("state_agencies"))
+
+
+def service_cost_benchmark(filings: DataFrame) -> DataFrame:
+    """What each filed service should cost for its trips and miles, and how far it is off.
+
+    The logarithm of the expenses is fitted by least squares with one slope each for trips and
+    miles and a level for every pair of mode and service type. Within each pair the slopes
+    only depend on variances and covariances, so one small aggregate per pair replaces any
+    pass over single filings. Filings without trips, miles or expenses take no part."""
+    complete = " and ".join(f"{c} > 0" for c in ("trips", "vehicle_miles", "operating_expenses"))
+    logs = filings.select("filing_id", "mode", "tos", "operating_expenses", *[
+        F.expr(f"if({complete}, ln({c}), null)").alias(name) for name, c in (("t", "trips"), ("m", "vehicle_miles"), ("y", "operating_expenses"))])
+    pairs = (("t", "t"), ("t", "m"), ("m", "m"), ("t", "y"), ("m", "y"))
+    levels = logs.filter("y is not null").groupBy("mode", "tos").agg(
+        *[F.avg(c).alias(f"avg_{c}") for c in "tmy"], *[(F.covar_pop(a, b) * F.count("y")).alias(a + b) for a, b in pairs])
+    tt, tm, mm, ty, my = levels.agg(*[F.coalesce(F.sum(a + b), F.lit(0.0)) for a, b in pairs]).first()
+    slope_t, slope_m = np.linalg.lstsq(np.array([[tt, tm], [tm, mm]]), np.array([ty, my]), rcond=None)[0].tolist()
+    means = levels.select(F.struct("mode", "tos").alias("kind"), "avg_t", "avg_m", "avg_y")
+    fitted = logs.withColumn("kind", F.struct("mode", "tos")).join(means, "kind", "left")
+    expected = F.exp(F.col("avg_y") + slope_t * (F.col("t") - F.col("avg_t")) + slope_m * (F.col("m") - F.col("avg_m")))
+    return fitted.withColumn("expected_expenses", expected).select(
+        "filing_id", "mode", "tos", "operating_expenses", "expected_expenses",
+        (F.col("operating_expenses") / F.col("expected_expenses")).alias("ratio"))
