@@ -174,14 +174,16 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """``docs`` with the text left after removing repeated passages, and ``n_removed``,
     the number of passages removed from it.
 
-    The key orders documents: the smallest keeps a shared passage. Rows with the same
-    key count as one document and are treated alike. A null or short text has no
+    The key orders documents: the smallest keeps a shared passage. Rows that repeat a key
+    with another text are documents of their own; equal rows count as one and are treated alike. A null or short text has no
     passages and stays as it is; a text of repeated passages only becomes empty. A column
     of ``docs`` named ``n_removed`` is replaced."""
-    cuts = (repeated_spans(docs, key, text, size).groupBy("key")
+    own = F.struct(F.col(f"`{key}`").alias("key"), F.hash(F.col(f"`{text}`")).alias("text"))
+    named = docs.select(own.alias("document"), F.col(f"`{text}`").alias("text"))
+    cuts = (repeated_spans(named, "document", "text", size).groupBy("key")
             .agg(F.collect_set("begin").alias("_cut")).withColumnRenamed("key", "_key"))
-    rows = docs.drop("n_removed").select(F.struct("*").alias("_row"))
-    joined = rows.join(cuts, F.col(f"_row.{key}").eqNullSafe(F.col("_key")), "left")
+    rows = docs.drop("n_removed").select(F.struct("*").alias("_row"), own.alias("_own"))
+    joined = rows.join(cuts, F.col("_own").eqNullSafe(F.col("_key")), "left")
 
     def without(texts: pa.Array, begins: pa.Array) -> pa.Array:
         return _without(texts, begins, size)

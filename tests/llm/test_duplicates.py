@@ -114,3 +114,10 @@ def test_every_item_is_found_that_a_full_comparison_finds(spark):
 def test_common_subsequence_counts_words_in_order():
     item = decontaminate._Item.of([1, 2, 3, 2, 5])
     assert [item.common(p) for p in ([1, 2, 3, 2, 5], [2, 9, 5], [5, 3, 1], [])] == [5, 2, 1, 0]
+
+
+def test_rows_that_repeat_a_key_keep_their_own_words(spark):
+    shared, own = " ".join(f"shared{k}" for k in range(60)) + ".", " ".join(f"own{k}" for k in range(80)) + "."
+    docs = spark.createDataFrame([(1, shared), (2, shared), (2, own), (None, own + " " + shared), (None, "short")], "doc_id long, text string")
+    left = sorted((r.text or "").strip() for r in sentence_spans.remove_repeated_spans(docs).collect())
+    assert sum("own0 " in t for t in left) == 1 and sum("shared0 " in t for t in left) == 1 and "short" in left and len(left) == 5
