@@ -5,7 +5,7 @@ regression tells licence families from all other text. It is trained on the noti
 below, in full and with words lost or added, against paragraphs of the corpus itself.
 Its scores are calibrated on paragraphs held out from training, so that the class of
 other text gets what no family claims with confidence. A notice only counts if a notice
-of its family shares enough of its word pairs. A notice may be wrapped: neighbouring lines
+of its family shares enough of its word pairs, and no other family's shares more. A notice may be wrapped: neighbouring lines
 without an empty line between them are also read together.
 """
 
@@ -22,6 +22,9 @@ from farebox.llm.words import Words, run_hashes, slices, word_hashes, words
 
 #: Usual notices of each licence family.
 NOTICES = {
+    "AGPL": ("This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+             "SPDX-License-Identifier: AGPL-3.0-or-later"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
                    "SPDX-License-Identifier: Apache-2.0"),
@@ -34,6 +37,10 @@ NOTICES = {
     "GPL": ("This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
             "SPDX-License-Identifier: GPL-3.0-or-later"),
+    "LGPL": ("This work is licensed under the GNU Lesser General Public License, version 3.",
+             "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+             "SPDX-License-Identifier: LGPL-3.0-or-later"),
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
             "SPDX-License-Identifier: MIT"),
@@ -135,15 +142,19 @@ def _agreement(paragraph: set[int], notices: list[set[int]]) -> float:
 
 
 def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.5,
-                  agreement: float = 0.6, sample: int = 5_000) -> DataFrame:
+                  agreement: float = 0.6, sample: int = 5_000, sample_chars: int = 2_000) -> DataFrame:
     """``(key, paragraph, licence, probability, agreement)`` for every licence notice.
 
     ``paragraph`` counts the lines with words from 0; a notice over several lines has the
-    number of its first. Training takes the first line of
-    ``sample`` texts at most; every line of every text is then classified. Null and empty
+    number of its first. Training takes the first ``sample_chars`` characters of the first line
+    of ``sample`` texts at most; every line of every text is then classified as a whole. Null and empty
     texts have no notices; repeated rows repeat theirs."""
-    ranked = docs.select(F.substring_index(text, "\n", 1).alias("line"), F.xxhash64(key).alias("_at")).filter("line is not null")
-    model = train([r.line[:2000] for r in ranked.orderBy("_at", "line").limit(sample).collect()])
+    # the lines with the smallest hashes train the model; a share of all hashes that holds
+    # them with certainty but for chance is chosen first, so that tasks send few lines each
+    share = 2**32 * min(1.0, 4 * sample / max(docs.count(), 1))
+    lines = docs.select(F.substring_index(text, "\n", 1).substr(1, sample_chars).alias("line"), F.xxhash64(key).alias("_at"))
+    ranked = lines.filter(F.col("line").isNotNull() & (F.pmod("_at", F.lit(2**32)) < int(share)))
+    model = train([r.line for r in ranked.orderBy("_at", "line").limit(sample).collect()])
 
     def pairs(hashes: np.ndarray) -> set[int]:
         return set(run_hashes(hashes, 2).tolist())
@@ -181,8 +192,9 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
                         i, family = int(k[at]), _FAMILIES[best[at]]
                         if more and taken[i : i + more + 1].any():
                             continue
-                        shared = _agreement(pairs(hashes[starts[i] : ends[i + more]]), templates[family])
-                        if shared >= agreement:
+                        own = pairs(hashes[starts[i] : ends[i + more]])
+                        shared = _agreement(own, templates[family])
+                        if shared >= max(agreement, *(_agreement(own, t) for t in templates.values())):
                             several.append((more > 0, -shared, more, i, family, float(chance[at, best[at]])))
                             taken[i] |= not more
                     last = k + more

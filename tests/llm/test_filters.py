@@ -115,3 +115,15 @@ def test_an_article_after_a_long_start_is_found():
     start = "".join(f"<div class='{'abcdefghij'[k % 10]}{k}'><h{k % 6 + 1}>x</h{k % 6 + 1}></div>" for k in range(900))
     tokens = wrappers.condense(wrappers.fold(wrappers.stream(f"<body>{start}<article class='story'><p>Text</article></body>")))
     assert len(tokens) < 300 and wrappers.article_element(tokens) == "<article story"
+
+
+def test_related_licence_families_are_told_apart(spark):
+    texts = {
+        "GPL": "under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "LGPL": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "AGPL": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation."}
+    start = "This program is free software: you can redistribute it and/or modify it "
+    docs = [(str(k), PROSE) for k in range(60)] + [(family, PROSE + "\n" + start + rest) for family, rest in texts.items()]
+    docs = spark.createDataFrame(docs, "name string, text string")
+    found = licences.find_licences(docs, key="name").collect()
+    assert sorted((r.name, r.licence) for r in found) == [(f, f) for f in sorted(texts)]
