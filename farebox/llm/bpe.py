@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import codecs
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ from pyspark.sql.functions import arrow_udf
 #: Pieces that are encoded separately: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded stretches of text and pairs of tokens that a worker keeps; beyond it they are made anew.
-_KEPT_PIECES, _KEPT_PAIRS = 150_000, 300_000
+#: Encoded stretches of text, twice, and pairs of tokens that a worker keeps; beyond it they are made anew.
+_KEPT_PIECES, _KEPT_PAIRS = 250_000, 600_000
 
 #: Ids that are decoded together.
 _PART = 4096
@@ -104,7 +105,7 @@ class Transducer:
         whole = self.ids.get(piece)
         if whole is not None:
             return [whole]
-        moves, closing, fits = self.moves, self.closing, self.fits
+        moves, closing, known, limit = self.moves, self.closing, self.fits.get, 64 * self.longest
         out: list[int] = []
         # For each place since the last emitted token: the token that ends there, plus one.
         ending, sizes, state = [0], [0], 0
@@ -113,12 +114,12 @@ class Transducer:
             state = self.move(state, byte) if to is None else to
             for size, token in closing[state]:
                 pair = ending[-size] << 20 | token
-                fit = fits.get(pair)
+                fit = known(pair)
                 if self.fit(pair) if fit is None else fit:
                     ending.append(token + 1)
                     sizes.append(size)
                     break
-            if len(ending) > 64 * self.longest:
+            if len(ending) > limit:
                 certain = self._certain(sizes, len(self.states[state]))
                 out += self._read(ending, sizes, certain)
                 del ending[:certain], sizes[:certain]
@@ -146,17 +147,27 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """The ids of stretches of text between spaces, as bytes of 32-bit integers."""
+    """The ids of stretches of text between spaces, as bytes of 32-bit integers.
+
+    When as many as are kept have come since the last time, those before them go. A stretch that
+    is met again in between stays."""
 
     def __init__(self, transducer: Transducer, pattern: str):
         super().__init__()
         self.transducer, self.split = transducer, regex.compile(pattern).findall
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = [k for piece in self.split(text) for k in self.transducer.encode(piece.encode())]
-        packed = np.array(ids, np.int32).tobytes()
+        packed = self.older.get(text)
+        if packed is None:
+            pieces = self.split(text)
+            if len(pieces) == 1:
+                packed = array("i", self.transducer.encode(text.encode())).tobytes()
+            else:
+                packed = b"".join(map(self.__getitem__, pieces))
         if len(text) < 64:
             if len(self) > _KEPT_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[text] = packed
         return packed
