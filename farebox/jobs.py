@@ -18,7 +18,7 @@ from farebox.plans import costs as cost_plans
 from farebox.plans import dimensions as dims
 from farebox.plans import archive, facts, feed, history, profiles, ridership
 from farebox.plans.groups import agency_duplicate_groups as _duplicate_groups
-from farebox.plans.master import HQ_STATE, MODE, NTD_ID, TOS, Master, clean_master, load_master, mode_id
+from farebox.plans.master import HQ_STATE, MODE, NTD_ID, TOS, Master, clean_master, load_master, mode_id, spread
 from farebox.plans.refresh import constraint_report, refresh_model
 from farebox.session import output_dir
 from farebox.sources.csv_text import csv_table
@@ -80,6 +80,15 @@ class _Model:
     def staging(self):
         return self._get("staging", lambda: facts.ridership_staging(cleaned_master(self.spark, self.root)))
 
+    @property
+    def boardings(self):
+        """The same rows dealt over all cores, for products that sum them."""
+        def build():
+            raw = raw_master(self.spark, self.root)
+            return facts.ridership_staging(clean_master(raw.with_df(spread(raw.df))))
+
+        return self._get("boardings", build)
+
     @property
     def costs(self):
         return self._get("costs", lambda: facts.costs_and_trips(self.clean, self.agencies))
@@ -99,7 +108,7 @@ class _Model:
 
     @property
     def monthly(self):
-        return self._get("monthly", lambda: ridership.monthly_ridership_by_agency(self.long))
+        return self._get("monthly", lambda: ridership.monthly_ridership_by_agency(self.boardings))
 
     @property
     def annual(self):
@@ -259,7 +268,7 @@ def agency_peers(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     from farebox.plans.peers import agency_peers as peers
 
     m = _Model(spark, root)
-    return peers(m.annual, ridership.agency_mode_mix(m.long), cost_plans.agency_cost_summary(m.costs), year)
+    return peers(m.annual, ridership.agency_mode_mix(m.boardings), cost_plans.agency_cost_summary(m.costs), year)
 
 
 # --- ridership analytics -------------------------------------------------------
@@ -271,12 +280,12 @@ def monthly_ridership_by_agency(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_ridership_by_mode(spark: SparkSession, root: str) -> DataFrame:
     """Monthly boardings per mode group."""
-    return ridership.monthly_ridership_by_mode(_Model(spark, root).long)
+    return ridership.monthly_ridership_by_mode(_Model(spark, root).boardings)
 
 
 def monthly_ridership_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Monthly boardings per headquarters state."""
-    return ridership.monthly_ridership_by_state(_Model(spark, root).long)
+    return ridership.monthly_ridership_by_state(_Model(spark, root).boardings)
 
 
 def annual_ridership_by_agency(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +321,7 @@ def ridership_rank_change(spark: SparkSession, root: str) -> DataFrame:
 
 def agency_month_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per month: long rows, null riders, reporting and silent agencies."""
-    return ridership.agency_month_coverage(_Model(spark, root).long)
+    return ridership.agency_month_coverage(_Model(spark, root).boardings)
 
 
 def ridership_per_capita(spark: SparkSession, root: str) -> DataFrame:
@@ -343,12 +352,12 @@ def state_org_type_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def agency_mode_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of an agency's yearly boardings per mode group."""
-    return ridership.agency_mode_mix(_Model(spark, root).long)
+    return ridership.agency_mode_mix(_Model(spark, root).boardings)
 
 
 def mode_tos_share(spark: SparkSession, root: str) -> DataFrame:
     """Yearly boardings by mode group and type of service with shares."""
-    return ridership.mode_tos_share(_Model(spark, root).long)
+    return ridership.mode_tos_share(_Model(spark, root).boardings)
 
 
 def missing_month_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -368,7 +377,7 @@ def ridership_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonality_index(spark: SparkSession, root: str) -> DataFrame:
     """Calendar-month profile of each mode group, 2014 to 2019."""
-    return ridership.seasonality_index(ridership.monthly_ridership_by_mode(_Model(spark, root).long))
+    return ridership.seasonality_index(ridership.monthly_ridership_by_mode(_Model(spark, root).boardings))
 
 
 def approx_distinct_agencies_by_state(spark: SparkSession, root: str) -> DataFrame:

@@ -90,6 +90,40 @@ def ridership_long(staging: Master, extra: Sequence[tuple[str, Column]] = (),
     return base.withColumn("rider", rider_value(F.col("rider_text"), on_error)).drop("rider_text")
 
 
+def ridership_sums(staging: Master, keys: Sequence[tuple[str, Column]], totals_rows: bool = False) -> DataFrame:
+    """Boardings summed by ``keys`` for every month column: ``(keys, year, month, riders,
+    long_rows, reported)``, the last two counting master rows and those with a value.
+
+    The same as grouping :func:`ridership_long`, but rows are summed a year at a time before
+    months become rows, so what is reshaped shrinks from master rows to groups. Rows without
+    an agency are left out unless ``totals_rows`` is set."""
+    rows = staging.df if totals_rows else staging.df.filter("agency_id IS NOT NULL")
+    names = [sql_name(n) for n, _ in keys]
+    years: dict[int, dict[int, str]] = {}
+    for column in staging.month_columns:
+        year, month = map(int, _MONTH_NAME.fullmatch(column).groups())
+        years.setdefault(year, {})[month] = staging.text_sql(column)
+    if not years:
+        return rows.select(*[c.alias(n) for n, c in keys]).selectExpr(
+            *names, "CAST(NULL AS INT) AS year", "CAST(NULL AS INT) AS month", "CAST(NULL AS BIGINT) AS riders",
+            "0L AS long_rows", "0L AS reported").limit(0)
+    months = sorted({m for cells in years.values() for m in cells})
+    cells = ", ".join(f"{y}, array({', '.join(c.get(m, 'CAST(NULL AS STRING)') for m in months)})" for y, c in years.items())
+    yearly = (rows.select(*[c.alias(n) for n, c in keys], *[q(m) for m in staging.month_columns])
+              .selectExpr(*names, f"stack({len(years)}, {cells}) AS (year, _cells)")
+              .select(*names, "year", F.transform("_cells", lambda cell: rider_value(cell)).alias("_values")))
+    sums = yearly.groupBy(*names, "year").agg(
+        F.count(F.lit(1)).alias("long_rows"),
+        *[F.sum(F.col("_values")[i]).alias(f"_sum{m}") for i, m in enumerate(months)],
+        *[F.count(F.col("_values")[i]).alias(f"_count{m}") for i, m in enumerate(months)])
+    out = sums.selectExpr(*names, "year", "long_rows", f"stack({len(months)}, {', '.join(f'{m}, _sum{m}, _count{m}' for m in months)}) "
+                          "AS (month, riders, reported)")
+    missing = [100 * y + m for y, c in years.items() for m in months if m not in c]
+    if missing:
+        out = out.filter(~(F.col("year") * 100 + F.col("month")).isin(missing))
+    return out.select(*names, "year", "month", "riders", "long_rows", "reported")
+
+
 def ridership_unpivoted(staging: Master, on_error: str = "fail") -> DataFrame:
     """The long ridership fact ``(agency_id, month, year, rider)``."""
     return ridership_long(staging, on_error=on_error).select(*RIDERSHIP_COLUMNS)

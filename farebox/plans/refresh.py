@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators.quality import ConstraintViolation, count_violations
 from farebox.plans import dimensions as dims
 from farebox.plans import facts
-from farebox.plans.master import Master, clean_master
+from farebox.plans.master import Master, clean_master, spread
 from farebox.plans.profiles import MODEL_RULES, numeric_profile
 from farebox.sources.sinks import Publication
 
@@ -34,13 +34,6 @@ def constraint_report(raw: Master) -> DataFrame:
     return count_violations(tables, MODEL_RULES)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """A table that comes in fewer parts than the cluster has cores, dealt over all of them.
-    Larger tables stay as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def refresh_model(spark: SparkSession, raw: Master, target: str) -> DataFrame:
     """Validate, rebuild, check and publish all products together.
 

@@ -1,7 +1,7 @@
-"""Ridership analytics over the long monthly fact.
+"""Ridership analytics over monthly boardings.
 
-Every aggregate here groups by small keys (agency, year, month, mode,
-state), so Spark's partial aggregation reduces a hot agency on each
+Master rows are summed by small keys (agency, mode, state) before months
+become rows, so Spark's partial aggregation reduces a hot agency on each
 partition before the shuffle. Windows are partitioned by agency over
 already aggregated monthly rows, so a window partition holds at most one
 row per month column of the master, however many rows the agency has.
@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from farebox.functions.numeric import clean_decimal_guarded
 from farebox.plans.costs import agency_states
-from farebox.plans.master import NTD_ID, POPULATION, Master
+from farebox.plans.facts import ridership_sums
+from farebox.plans.master import HQ_STATE, NTD_ID, POPULATION, TOS, Master, mode_id
 
 
 def month_index(year: Column | str = "year", month: Column | str = "month") -> Column:
@@ -25,35 +26,34 @@ def month_index(year: Column | str = "year", month: Column | str = "month") -> C
     return y * 12 + m - 1
 
 
+def _agency() -> tuple[str, Column]:
+    return "agency_id", F.col("agency_id")
+
+
 def _sum_or_null(c: str) -> Column:
     return F.sum(c).cast("bigint")
 
 
-def monthly_ridership_by_agency(long: DataFrame) -> DataFrame:
+def monthly_ridership_by_agency(staging: Master) -> DataFrame:
     """Boardings per agency and month over all its master rows; totals rows
     (no agency) drop out."""
-    return (long.filter(F.col("agency_id").isNotNull())
-            .groupBy("agency_id", "year", "month")
-            .agg(_sum_or_null("rider").alias("riders"),
-                 F.count(F.lit(1)).alias("long_rows"),
-                 F.count("rider").alias("reported")))
+    return ridership_sums(staging, [_agency()])
 
 
-def _monthly_by(long: DataFrame, key: str) -> DataFrame:
-    return (long.filter(F.col("agency_id").isNotNull())
-            .groupBy(key, "year", "month")
-            .agg(_sum_or_null("rider").alias("riders"),
-                 F.countDistinct(F.when(F.col("rider").isNotNull(), F.col("agency_id"))).alias("agencies")))
+def _monthly_by(staging: Master, name: str, key: Column) -> DataFrame:
+    return (ridership_sums(staging, [(name, key), _agency()])
+            .groupBy(name, "year", "month")
+            .agg(_sum_or_null("riders").alias("riders"), F.count(F.when(F.col("reported") > 0, F.lit(1))).alias("agencies")))
 
 
-def monthly_ridership_by_mode(long: DataFrame) -> DataFrame:
+def monthly_ridership_by_mode(staging: Master) -> DataFrame:
     """Boardings per mode group (first letter) and month."""
-    return _monthly_by(long, "mode_id")
+    return _monthly_by(staging, "mode_id", mode_id(staging))
 
 
-def monthly_ridership_by_state(long: DataFrame) -> DataFrame:
+def monthly_ridership_by_state(staging: Master) -> DataFrame:
     """Boardings per headquarters state (cleaned) and month."""
-    return _monthly_by(long, "state")
+    return _monthly_by(staging, "state", staging.text(HQ_STATE))
 
 
 def annual_ridership_by_agency(monthly: DataFrame) -> DataFrame:
@@ -124,18 +124,15 @@ def ridership_rank_change(annual: DataFrame) -> DataFrame:
                       (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change"))
 
 
-def agency_month_coverage(long: DataFrame) -> DataFrame:
+def agency_month_coverage(staging: Master) -> DataFrame:
     """Per month: long rows, null riders, agencies reporting and silent."""
-    per_agency = long.groupBy("year", "month", "agency_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(F.when(F.col("rider").isNull(), F.lit(1))).alias("_nulls"),
-        F.count("rider").alias("_reported"))
+    per_agency = ridership_sums(staging, [_agency()], totals_rows=True)
     has_id = F.col("agency_id").isNotNull()
     return per_agency.groupBy("year", "month").agg(
-        F.sum("_rows").cast("bigint").alias("long_rows"),
-        F.sum("_nulls").cast("bigint").alias("null_riders"),
-        F.count(F.when(has_id & (F.col("_reported") > 0), F.lit(1))).alias("agencies_reporting"),
-        F.count(F.when(has_id & (F.col("_reported") == 0), F.lit(1))).alias("agencies_silent"))
+        F.sum("long_rows").cast("bigint").alias("long_rows"),
+        F.sum(F.col("long_rows") - F.col("reported")).cast("bigint").alias("null_riders"),
+        F.count(F.when(has_id & (F.col("reported") > 0), F.lit(1))).alias("agencies_reporting"),
+        F.count(F.when(has_id & (F.col("reported") == 0), F.lit(1))).alias("agencies_silent"))
 
 
 def agency_population(clean: Master) -> DataFrame:
@@ -183,19 +180,19 @@ def state_org_type_matrix(agencies: DataFrame, types: DataFrame) -> DataFrame:
     return agg.withColumn("share", F.col("agencies") / F.sum("agencies").over(Window.partitionBy("state")))
 
 
-def agency_mode_mix(long: DataFrame) -> DataFrame:
+def agency_mode_mix(staging: Master) -> DataFrame:
     """Share of each agency's yearly boardings per mode group."""
-    rows = long.filter(F.col("agency_id").isNotNull() & F.col("rider").isNotNull())
-    agg = rows.groupBy("agency_id", "year", "mode_id").agg(F.sum("rider").cast("bigint").alias("riders"))
+    rows = ridership_sums(staging, [_agency(), ("mode_id", mode_id(staging))]).filter("reported > 0")
+    agg = rows.groupBy("agency_id", "year", "mode_id").agg(_sum_or_null("riders").alias("riders"))
     total = F.sum("riders").over(Window.partitionBy("agency_id", "year"))
     return agg.withColumn("share", F.when(total != 0, F.col("riders") / total))
 
 
-def mode_tos_share(long: DataFrame) -> DataFrame:
+def mode_tos_share(staging: Master) -> DataFrame:
     """National yearly boardings per mode group and type of service, with
     the share of the year."""
-    rows = long.filter(F.col("agency_id").isNotNull() & F.col("rider").isNotNull())
-    agg = rows.groupBy("year", "mode_id", "tos").agg(F.sum("rider").cast("bigint").alias("riders"))
+    rows = ridership_sums(staging, [("mode_id", mode_id(staging)), ("tos", staging.text(TOS))]).filter("reported > 0")
+    agg = rows.groupBy("year", "mode_id", "tos").agg(_sum_or_null("riders").alias("riders"))
     total = F.sum("riders").over(Window.partitionBy("year"))
     return agg.withColumn("share", F.when(total != 0, F.col("riders") / total))
 
