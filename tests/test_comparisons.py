@@ -3,14 +3,16 @@
 import datetime as dt
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farebox.plans.costs import service_cost_benchmark
 from farebox.plans.feed import feed_vintages
-from farebox.plans.peers import nearest_agencies
+from farebox.plans.peers import _nearest, nearest_agencies
 
 
 @pytest.mark.parametrize("block", [500, 4])
@@ -33,6 +35,22 @@ def test_nearest_agencies_equal_a_comparison_of_all(spark, block):
     assert nearest_agencies(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_comparing_a_block_needs_little_memory():
+    """The memory follows the agencies of a block, not their square."""
+    n = 3000
+    rows = pa.table({
+        "agency_id": pa.array(range(n), pa.int32()), "size": np.arange(n) / 100, "open": np.arange(n) < 300, "offered": [True] * n,
+        "is_first": [True] * n, "is_last": [True] * n,
+        "mix": pa.array([[{"mode_id": m, "share": 1 / 3} for m in ("B", "R", None)]] * n, pa.list_(pa.struct([("mode_id", pa.string()), ("share", pa.float64())])))})
+    tracemalloc.start()
+    try:
+        found = _nearest(rows, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows == 1500 and peak < 60e6
+
+
 def test_vintages_show_what_was_known_at_each_month_end(spark):
     rng, reports = random.Random(4), []
     for n in range(200):
