@@ -35,3 +35,10 @@ def test_integers_beyond_bigint_stay_text(spark):
     assert [s.inferred_type for s in stats] == ["string", "bigint"]
     assert [r.a for r in inference.apply_types(cells, stats).collect()] == ["99999999999999999999", "5"]
     assert {r.column_name: r.inferred_type for r in inference.stats_table(cells).collect()} == {"a": "bigint", "b": "bigint"}
+
+
+def test_cells_are_counted_by_kind(spark):
+    cells = ["12", " -7\n", "+3", "1.5", "2e3", ".5", ".", "1,468", "", "NaN", None, "9223372036854775807", "9223372036854775808", "12 ", "x"]
+    table = spark.createDataFrame([(c, "NA") for c in cells], "a string, `b.c` string")
+    got = {r.column_name: tuple(r)[1:] for r in inference.count_cells(table, table.columns).collect()}
+    assert got == {"a": (12, 6, 9, 1), "b.c": (0, 0, 0, 0)}
