@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.shipping import pickle_by_value
 from farebox.plans.ridership import month_index
+from farebox.session import checkpoint_dir
 
 pickle_by_value(__name__)
 
@@ -145,7 +146,9 @@ def agency_profile_clusters(monthly: DataFrame, k: int = 4, seed: int = 7) -> Da
     rec = rows.groupBy("agency_id").agg(
         F.try_divide(F.sum(F.when(F.col("year").between(2023, 2025), riders)),
                      F.sum(F.when(F.col("year").between(2017, 2019), riders))).alias("recovery"))
-    feats = prof.join(rec, "agency_id", "left").fillna(0.0, ["recovery"])
+    checkpoint_dir(monthly.sparkSession)
+    # every pass of the training reads the features again
+    feats = prof.join(rec, "agency_id", "left").fillna(0.0, ["recovery"]).checkpoint()
     cols = [f"m{c}" for c in month_cols] + ["recovery"]
     n = feats.count()
     if n == 0:
