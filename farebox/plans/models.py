@@ -90,7 +90,9 @@ def org_type_classifier(features: DataFrame, agencies: DataFrame, types: DataFra
     agency. ``held_out`` marks the fifth of labelled agencies kept out of
     training to measure accuracy."""
     cols = [c for c in features.columns if c != "agency_id"]
-    data = features.join(agencies.select("agency_id", "org_type_id"), "agency_id")
+    checkpoint_dir(features.sparkSession)
+    # every pass of the training reads the features again
+    data = features.join(agencies.select("agency_id", "org_type_id"), "agency_id").checkpoint()
     labelled = data.filter(F.col("org_type_id").isNotNull()).withColumn(
         "label", F.col("org_type_id").cast("double"))
     labelled = labelled.withColumn("held_out", F.xxhash64("agency_id", F.lit(seed)) % 5 == 0)
