@@ -102,6 +102,14 @@ def test_the_latent_space_is_fitted_to_all_texts(spark, monkeypatch):
     assert fitted == [9000]
 
 
+def test_removing_leaks_looks_at_all_texts(spark, monkeypatch):
+    fitted, fit = [], decontaminate.latent_space
+    monkeypatch.setattr(decontaminate, "latent_space", lambda docs, *rest: fitted.append(docs.count()) or fit(docs, *rest))
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('some words of text ', id) AS text")
+    decontaminate.without_leaks(docs, spark.createDataFrame([(1, "some words of text 7")], "item_id long, text string"))
+    assert fitted == [9000]
+
+
 def test_every_item_is_found_that_a_full_comparison_finds(spark):
     r = random.Random(4)
     items = [(k, words(f"item{k}", n)) for k, n in enumerate([15, 16, 19, 22, 25, 40, 59, 130, 200, 400] * 4)]
