@@ -23,6 +23,11 @@ are not yet one component are joined again with more pivots each time, over the
 that lie in that window and in reach of each other, until every cell is settled. Texts
 that nothing left in their cell can reach drop out. No cell emits all its pairs while
 components can settle it, and no pair within the radius is missed.
+
+**Sketches.** Many texts made from one text can lie just outside the radius of each other.
+A sketch marks a bit for every shingle of a text. A bit that only one of two texts has stands
+for a shingle that the other lacks, which bounds what they have in common. So the
+join gives out few pairs that are not linked, however many texts a cell holds.
 """
 
 from __future__ import annotations
@@ -33,7 +38,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 from pyspark.sql.window import Window
 
 from farebox.llm.staging import stage
@@ -46,6 +50,9 @@ SHINGLE, SIMILARITY = 5, Fraction(4, 5)
 #: Share of a set by which its first part is longer than one common shingle needs.
 _SPARE = Fraction(1, 10)
 
+#: Length of a sketch in 64-bit numbers.
+_SKETCH = 16
+
 #: Candidate classes or pairs up to which they are sent to all executors instead of shuffling texts or sets.
 _BROADCAST_KEYS = 1_000_000
 
@@ -79,12 +86,19 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def _sliced(batches):
+    """Batches of ``(key, text)`` in parts of bounded size, as the sets of a text take more room than the text."""
+    for batch in batches:
+        for a, b in slices(batch.column(1)):
+            yield batch.slice(a, b - a)
+
+
 def _classes(docs: DataFrame, key: str, text: str, similarity: Fraction) -> DataFrame:
     """Every row with its set's size, a hash of the set, and the first part of the set."""
     kind = docs.schema[key].dataType.simpleString()
 
     def find(batches):
-        for batch in batches:
+        for batch in _sliced(batches):
             sets = shingle_sets(batch.column(1))
             parts = [s[: _part(len(s), similarity)] for s in sets]
             nodes = [_node(s) if k.is_valid else None for k, s in zip(batch.column(0), sets)]
@@ -136,30 +150,29 @@ def _cells(sets: DataFrame, similarity: Fraction) -> DataFrame:
             .select("node", "size", "reach", "s.shingle"))
 
 
-def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-    """How many shingles two sorted sets have in common."""
-    def common(a: pa.ListScalar, b: pa.ListScalar) -> int:
-        both = np.sort(np.concatenate([a.values.to_numpy(), b.values.to_numpy()]))
-        return int((both[1:] == both[:-1]).sum())
-
-    return pa.array([common(a, b) for a, b in zip(left, right)], pa.int64())
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for every shingle of a set; several shingles may have the same one."""
+    marked = np.zeros(_SKETCH * 64, np.uint8)
+    marked[(shingles % np.uint64(len(marked))).astype(np.int64)] = 1
+    return np.packbits(marked).view(np.int64)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """``(node, size, members)``: the whole sets of the classes in ``wanted (key, node)``, once
+    """``(node, size, members, sketch)``: the whole sets of the classes in ``wanted (key, node)``, once
     for each row with that key and set."""
     few = wanted.count() <= _BROADCAST_KEYS
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     chosen = rows.join(F.broadcast(wanted) if few else wanted, "key").select("node", "text")
 
     def packed(batches):
-        for batch in batches:
+        for batch in _sliced(batches):
             sets = [(k, s) for k, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))) if _node(s) == k]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in sets], pa.int64()), pa.array([len(s) for _, s in sets], pa.int64()),
-                 pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))], ["node", "size", "members"])
+                 pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64())),
+                 pa.array([_sketch(s) for _, s in sets], pa.list_(pa.int64()))], ["node", "size", "members", "sketch"])
 
-    return chosen.mapInArrow(packed, "node long, size long, members array<long>")
+    return chosen.mapInArrow(packed, "node long, size long, members array<long>, sketch array<long>")
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -170,8 +183,7 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("members").alias("_left")).join(F.broadcast(pairs) if few else pairs, "a")
     right = sets.select(F.col("node").alias("b"), F.col("members").alias("_right")).join(
         F.broadcast(partners) if few else partners, "b", "left_semi")
-    return left.join(right, "b").select(
-        *pairs.columns, arrow_udf(_overlap, "long").asNondeterministic()("_left", "_right").alias("common"))
+    return left.join(right, "b").select(*pairs.columns, F.size(F.array_intersect("_left", "_right")).cast("long").alias("common"))
 
 
 def _links(measured: DataFrame, similarity: Fraction) -> DataFrame:
@@ -186,6 +198,20 @@ def _comparable(similarity: Fraction) -> Column:
     return near & (F.col("reach_a") >= F.col("size_b") * similarity.numerator) & (F.col("reach_b") >= F.col("size_a") * similarity.numerator)
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``(node, marks, w0, w1, ...)``: each class's sketch, one column for each number, and how many bits it has."""
+    return sets.select("node", *[F.col("sketch")[k].alias(f"w{k}") for k in range(_SKETCH)]).withColumn(
+        "marks", F.expr(" + ".join(f"bit_count(w{k})" for k in range(_SKETCH))))
+
+
+def _alike(similarity: Fraction) -> Column:
+    """Whether the sketches of two sets allow them to have enough shingles in common. Every
+    bit that only one of them has is a shingle that the other lacks."""
+    both = F.expr(" + ".join(f"bit_count(w{k} & w{k}_b)" for k in range(_SKETCH)))
+    most = both + F.least(F.col("size_a") - F.col("marks"), F.col("size_b") - F.col("marks_b"))
+    return most * (similarity.numerator + similarity.denominator) >= (F.col("size_a") + F.col("size_b")) * similarity.numerator
+
+
 def _labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The component of every node; a node without links is its own."""
     found = components(links, "a", "b")
@@ -228,15 +254,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         mixed = known.groupBy("shingle").agg(
             F.min("label").alias("lo"), F.max("label").alias("hi"), F.min("size").alias("least"), F.max("reach").alias("most")).filter("lo <> hi")
         within = (F.col("reach") >= F.col("least") * similarity.numerator) & (F.col("most") >= F.col("size") * similarity.numerator)
-        open_cells = stage(known.join(mixed, "shingle").filter(within).select(*known.columns), "open")
+        open_cells = stage(known.join(mixed, "shingle").filter(within).select(*known.columns).join(_sketches(sets), "node"), "open")
         if open_cells.isEmpty():
             break
         rank = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("reach"), F.desc("node")))
         ahead = open_cells.withColumn("rank", rank).filter(F.col("rank") <= count)
         pivots = ahead.select("shingle", F.col("node").alias("b"), F.col("size").alias("size_b"),
-                              F.col("reach").alias("reach_b"), F.col("label").alias("label_b"))
+                              F.col("reach").alias("reach_b"), F.col("label").alias("label_b"),
+                              *[F.col(c).alias(f"{c}_b") for c in ("marks", *(f"w{k}" for k in range(_SKETCH)))])
         pairs = (open_cells.withColumnsRenamed({"node": "a", "size": "size_a", "reach": "reach_a"}).join(pivots, "shingle")
-                 .filter("(reach_a, a) < (reach_b, b) and label <> label_b").filter(_comparable(similarity))
+                 .filter("(reach_a, a) < (reach_b, b) and label <> label_b").filter(_comparable(similarity)).filter(_alike(similarity))
                  .select("a", "b", "size_a", "size_b").distinct())
         pairs = _in_window(pairs, placed, similarity)
         links = stage(links.unionByName(_links(_measured(pairs, sets), similarity)), "links")

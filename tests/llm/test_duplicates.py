@@ -39,6 +39,20 @@ def test_components_match_comparing_all_pairs(spark):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_just_outside_the_radius_are_not_compared_one_by_one(spark, monkeypatch):
+    r, base, texts, compared, measured = random.Random(6), words("base", 100), [], [], jaccard_join._measured
+    for k in range(80):
+        copy = list(base)
+        for at in r.sample(range(10, 90), 2):
+            copy[at] = f"new{k}at{at}"
+        texts.append((k, " ".join(copy)))
+    monkeypatch.setattr(jaccard_join, "_measured", lambda pairs, sets: compared.append(pairs.count()) or measured(pairs, sets))
+    found = jaccard_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(96)} for _, t in texts]
+    linked = {b for b in range(80) for a in range(80) if a != b and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])}
+    assert {x.doc_id for x in found if x.component_id != x.doc_id} <= linked and sum(compared) <= 2 * len(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(words(5, 80))
     docs = spark.createDataFrame([(4, text, 1), (2, text, 2), (9, "alone here", 3), (10, None, 4)], "doc_id long, text string, size int")
