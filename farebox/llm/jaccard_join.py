@@ -218,6 +218,15 @@ def _labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after further links, which join whole components: only the labels at their ends are searched."""
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")), end)
+    found = components(ends.select("label_a", "label_b").distinct(), "label_a", "label_b").withColumnRenamed("node", "label")
+    return labels.join(found, "label", "left").select("node", F.coalesce("component", "label").alias("label"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     similarity: Fraction = SIMILARITY) -> DataFrame:
     """``(key, n_shingles, component_id)`` for every row: the size of its shingle set and
@@ -266,8 +275,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                  .filter("(reach_a, a) < (reach_b, b) and label <> label_b").filter(_comparable(similarity)).filter(_alike(similarity))
                  .select("a", "b", "size_a", "size_b").distinct())
         pairs = _in_window(pairs, placed, similarity)
-        links = stage(links.unionByName(_links(_measured(pairs, sets), similarity)), "links")
-        labels = stage(_labels(links, nodes.select("node")), "labels")
+        links = stage(_links(_measured(pairs, sets), similarity), "links")
+        if not links.isEmpty():
+            labels = stage(_merged(labels, links), "labels")
         open_cells = open_cells.drop("label").join(ahead.select("shingle", "node"), ["shingle", "node"], "left_anti")
         count *= 16
 

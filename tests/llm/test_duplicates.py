@@ -39,6 +39,21 @@ def test_components_match_comparing_all_pairs(spark):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_components_are_searched_again_only_after_new_links(spark, monkeypatch):
+    texts = []
+    for k in range(5):
+        text = words("near", 100)
+        text[20 * k + 5], text[20 * k + 12] = f"x{k}", f"y{k}"
+        texts.append(" ".join(text))
+    searched = []
+    monkeypatch.setattr(jaccard_join, "components", lambda *a, find=jaccard_join.components: searched.append(a) or find(*a))
+    rounds = []
+    monkeypatch.setattr(jaccard_join, "_in_window", lambda *a, keep=jaccard_join._in_window: rounds.append(a) or keep(*a))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.component_id == r.doc_id for r in jaccard_join.near_duplicates(docs).collect())
+    assert rounds and len(searched) == 1
+
+
 def test_texts_just_outside_the_radius_are_not_compared_one_by_one(spark, monkeypatch):
     r, base, texts, compared, measured = random.Random(6), words("base", 100), [], [], jaccard_join._measured
     for k in range(80):
